@@ -25,18 +25,18 @@ def null_if_token(cell: Column, tokens: list[str] = MISSING_TOKENS) -> Column:
 
 def parse_int(cell: Column) -> Column:
     """Whole number in the int range, leading zeros allowed; NULL otherwise."""
-    return F.when(cell.rlike(_INT_PATTERN), F.try_cast(F.trim(cell), "int"))
+    return F.when(cell.rlike(_INT_PATTERN), F.trim(cell).try_cast("int"))
 
 
 def parse_price(cell: Column) -> Column:
     """Plain decimal number that fits decimal(10,2); NULL otherwise."""
     return F.when(cell.rlike(_DECIMAL_PATTERN),
-                  F.try_cast(F.trim(cell), "decimal(10,2)"))
+                  F.trim(cell).try_cast("decimal(10,2)"))
 
 
 def parse_date(cell: Column) -> Column:
     """A real date written year-month-day, zero padding optional."""
-    return F.when(cell.rlike(_DATE_PATTERN), F.try_to_date(cell, F.lit("yyyy-M-d")))
+    return F.when(cell.rlike(_DATE_PATTERN), F.try_to_date(cell, "yyyy-M-d"))
 
 
 def parse_cell(name: str, cell: Column) -> Column:
