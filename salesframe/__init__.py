@@ -15,3 +15,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (the CSV splitter, the per-order state of
+# the running totals) is shipped with the task by value, so executors need
+# no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -7,9 +7,11 @@ malformed lines, with their failing columns, to the quarantine table.
 
 Exactly once across restarts: the stream's checkpoint records the last
 committed offsets, and both writes are keyed by source line, so a replayed
-micro-batch finds its lines already written and adds nothing. Both tables
-are partitioned by batch_id, and the check against earlier lines reads only
-the partitions of the batches in the micro-batch.
+micro-batch finds its lines already written and adds nothing. Each write is
+sorted by batch_id within its files, so the check against earlier lines
+filters on the micro-batch's batch ids and Parquet skips every row group of
+other batches; the tables are not split into a folder per batch, which
+would make many small files when a micro-batch spans many extract files.
 """
 
 from __future__ import annotations
@@ -23,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesframe.schema import FACT_SCHEMA, RAW_COLUMNS
-from salesframe.streaming.feed import (INTAKE_COLUMNS, LINE_KEY, classify, first_copies,
-                                       good_lines, malformed_lines)
+from salesframe.streaming.feed import INTAKE_COLUMNS, LINE_KEY, classify, first_copies, good_lines
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("feed_offset", T.LongType()),
@@ -94,9 +95,12 @@ def write_micro_batch(batch: DataFrame, paths: FeedPaths) -> None:
                          .where(F.col("batch_id").isin(ids)).select(*LINE_KEY)))
     new = classified.join(seen, LINE_KEY, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (good_lines(new).write.mode("append").partitionBy("batch_id").parquet(paths.intake))
-        (malformed_lines(new).join(new.select(*LINE_KEY, "batch_id"), LINE_KEY)
-            .write.mode("append").partitionBy("batch_id").parquet(paths.quarantine))
+        (good_lines(new).sortWithinPartitions("batch_id", *LINE_KEY)
+            .write.mode("append").parquet(paths.intake))
+        (new.where(F.size("bad_columns") > 0)
+            .select("feed_offset", "file_name", "row_in_file", "bad_columns", "batch_id")
+            .sortWithinPartitions("batch_id", *LINE_KEY)
+            .write.mode("append").parquet(paths.quarantine))
     finally:
         new.unpersist()
 

@@ -37,6 +37,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("d_profit", T.DecimalType(20, 2)),
     T.StructField("d_profit_n", T.LongType()),
 ])
+_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
 STATE_SCHEMA = T.StructType([
     T.StructField("version_micros", T.LongType()),
     T.StructField("version_batch", T.LongType()),
@@ -44,57 +45,64 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _line_record(row) -> list:
-    d = row.order_date
-    year, month = (None, None) if d is None or pd.isna(d) else (int(d.year), int(d.month))
-    sale = None if row.sale_price is None or pd.isna(row.sale_price) else str(row.sale_price)
-    profit = None if row.profit is None or pd.isna(row.profit) else str(row.profit)
-    return [year, month, sale, profit]
+def _month_of(d) -> tuple:
+    if d is None or d is pd.NaT or (isinstance(d, float) and d != d):
+        return (None, None)
+    return (int(d.year), int(d.month))
 
 
-def _changes(records: list[list], sign: int) -> list[tuple]:
-    out = []
-    for year, month, sale, profit in records:
-        out.append((year, month, sign,
-                    Decimal(sale) * sign if sale is not None else Decimal(0), sign if sale is not None else 0,
-                    Decimal(profit) * sign if profit is not None else Decimal(0), sign if profit is not None else 0))
-    return out
+def _amount(v):
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return str(v)
+
+
+def _add_change(changes: dict, record: list, sign: int) -> None:
+    year, month, sale, profit = record
+    c = changes.setdefault((year, month), [0, Decimal(0), 0, Decimal(0), 0])
+    c[0] += sign
+    if sale is not None:
+        c[1] += Decimal(sale) * sign
+        c[2] += sign
+    if profit is not None:
+        c[3] += Decimal(profit) * sign
+        c[4] += sign
 
 
 def _track_order(key, batches, state):
-    """Keep one order's current version; emit signed monthly changes."""
+    """Keep one order's current version; emit signed monthly changes.
+
+    Plain Python over the order's few rows: one call per order and
+    micro-batch, with no per-call pandas grouping.
+    """
     if state.exists:
         micros, batch, lines_json = state.get
         current = (micros, batch)
         lines = {int(k): v for k, v in json.loads(lines_json).items()}
     else:
         current, lines = None, {}
-    incoming = pd.concat(list(batches), ignore_index=True)
-    incoming["_micros"] = (pd.to_datetime(incoming["extracted_at"], utc=True)
-                           .astype("int64") // 1000)
-    changes = []
-    for (micros, batch), grp in incoming.groupby(["_micros", "batch_id"], sort=True):
+    rows = []
+    for pdf in batches:
+        stamps = pdf["extracted_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+        rows.extend(zip(stamps, pdf["batch_id"].tolist(), pdf["row_in_file"].tolist(),
+                        pdf["order_date"].tolist(), pdf["sale_price"].tolist(), pdf["profit"].tolist()))
+    rows.sort(key=lambda r: (r[0], r[1]))
+    changes: dict = {}
+    for micros, batch, line, day, sale, profit in rows:
         version = (int(micros), int(batch))
         if current is not None and version < current:
             continue
         if current is None or version > current:
-            changes.extend(_changes(list(lines.values()), -1))
+            for rec in lines.values():
+                _add_change(changes, rec, -1)
             lines, current = {}, version
-        for row in grp.itertuples(index=False):
-            if int(row.row_in_file) not in lines:
-                rec = _line_record(row)
-                lines[int(row.row_in_file)] = rec
-                changes.extend(_changes([rec], +1))
+        if int(line) not in lines:
+            rec = [*_month_of(day), _amount(sale), _amount(profit)]
+            lines[int(line)] = rec
+            _add_change(changes, rec, +1)
     state.update((current[0], current[1], json.dumps({str(k): v for k, v in lines.items()})))
-    cols = [f.name for f in CHANGE_SCHEMA.fields]
-    frame = pd.DataFrame.from_records(changes, columns=cols)
-    if len(frame):
-        frame = (frame.groupby(["order_year", "order_month"], dropna=False, as_index=False)
-                      .agg({"d_lines": "sum", "d_sales": "sum", "d_sales_n": "sum",
-                            "d_profit": "sum", "d_profit_n": "sum"}))
-        frame["order_year"] = frame["order_year"].astype("Int32")
-        frame["order_month"] = frame["order_month"].astype("Int32")
-    yield frame
+    records = [(y, m, c[0], c[1], c[2], c[3], c[4]) for (y, m), c in changes.items()]
+    yield pd.DataFrame(records, columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def monthly_changes(intake_stream: DataFrame) -> DataFrame:
