@@ -20,6 +20,8 @@ from salesframe.schema import BASE_YEAR, COMPARE_YEAR
 from salesframe.sources.tables import table_job
 
 BLANK_LABEL = "(Blank)"
+# Type of a sum of sale prices: what SUM gives over decimal(10,2) lines.
+SALES_TYPE = "decimal(20,2)"
 
 
 def ranked_products_per_region(fact: DataFrame, max_rank: int = 5) -> DataFrame:
@@ -134,7 +136,7 @@ def segment_ship_mode_totals(fact: DataFrame) -> DataFrame:
     raw lines are read once and never multiplied.
     """
     cells = fact.groupBy("segment", "ship_mode").agg(F.sum("sale_price").alias("s"))
-    cube = cells.cube("segment", "ship_mode").agg(F.sum("s").alias("total_sales"),
+    cube = cells.cube("segment", "ship_mode").agg(F.sum("s").cast(SALES_TYPE).alias("total_sales"),
                                                  F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, "cell").when(F.col("gid") == 1, "segment")
               .when(F.col("gid") == 2, "ship_mode").otherwise("total"))
@@ -190,13 +192,13 @@ def kpi_by_view(fact: DataFrame, views: DataFrame) -> DataFrame:
         F.sum("sale_price").alias("s"), F.sum("profit").alias("p"))
     matched = match_views(grain, views)
     figures = matched.groupBy("view_id").agg(
-        F.sum("s").alias("total_sales"), F.sum("p").alias("total_profit"),
+        F.sum("s").cast(SALES_TYPE).alias("total_sales"), F.sum("p").cast(SALES_TYPE).alias("total_profit"),
         M.distinct_count_null_once(F.col("order_id")).alias("total_orders"))
     year_grain = lines.groupBy("year", "region", "category").agg(
         M.sales_in_year(BASE_YEAR).alias("s22"), M.sales_in_year(COMPARE_YEAR).alias("s23"))
     growth = (match_views(year_grain, drop_filter(views, "year"))
               .groupBy("view_id")
-              .agg(M.growth_ratio(F.sum("s23"), F.sum("s22")).alias("yoy_growth")))
+              .agg(M.growth_ratio(F.sum("s23").cast(SALES_TYPE), F.sum("s22").cast(SALES_TYPE)).alias("yoy_growth")))
     return (views.select("view_id")
                  .join(figures, "view_id", "left")
                  .join(growth, "view_id", "left")
@@ -260,7 +262,7 @@ def sliced_monthly_trend(fact: DataFrame, views: DataFrame) -> DataFrame:
              .agg(F.sum("sale_price").alias("s")))
     return (match_views(grain, views)
             .groupBy("view_id", F.col("year").alias("order_year"), "month_number")
-            .agg(F.sum("s").alias("total_sales"))
+            .agg(F.sum("s").cast(SALES_TYPE).alias("total_sales"))
             .where(F.col("total_sales").isNotNull()))
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesframe.plans.analyses import ANALYSES
@@ -30,12 +31,17 @@ DASHBOARD_COLUMNS = ["order_id", "order_date", "ship_mode", "segment", "state",
 
 
 def _save_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each result to ``out_dir/<name>``; return one summary row per result."""
+    """Write each result to ``out_dir/<name>``; return one summary row per result.
+
+    Row counts are observed while each result is written, so nothing is
+    read back.
+    """
     summary = []
     for name, df in results.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        summary.append((name, path, spark.read.parquet(path).count()))
+        seen = Observation(name)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        summary.append((name, path, int(seen.get["rows"])))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
