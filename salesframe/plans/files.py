@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,20 +73,23 @@ def classify_file_lines(files: DataFrame) -> DataFrame:
     lines = scan_csv_files(files)
     bad = failing_columns({c: F.col(c) for c in RAW_COLUMNS})
     lines = lines.withColumn("bad_columns", bad)
-    first_bad = F.min(F.when(F.size("bad_columns") > 0,
-                             F.struct("line_number", "bad_columns"))).over(Window.partitionBy("file_id"))
-    lines = lines.withColumn("_first_bad", first_bad).withColumn(
-        "file_reason",
-        F.when(F.col("_first_bad").isNotNull(),
-               F.concat(F.lit("line "), F.col("_first_bad.line_number").cast("string"),
-                        F.lit(": cannot type "), F.array_join("_first_bad.bad_columns", ", "))))
+    # One verdict row per file, aggregated map-side, then joined back: a
+    # very large file is never gathered into one task.
+    verdicts = (lines.where(F.size("bad_columns") > 0)
+                     .groupBy("file_id")
+                     .agg(F.min(F.struct("line_number", "bad_columns")).alias("_first_bad"))
+                     .select("file_id", F.concat(
+                         F.lit("line "), F.col("_first_bad.line_number").cast("string"),
+                         F.lit(": cannot type "), F.array_join("_first_bad.bad_columns", ", "))
+                         .alias("file_reason")))
+    lines = lines.join(verdicts, "file_id", "left")
     typed = {c: parse_cell(c, F.col(c)) for c in RAW_COLUMNS}
     lines = lines.withColumns(typed).withColumns(
         derived_amounts(F.col("list_price"), F.col("discount_percent"), F.col("cost_price")))
     missing = (parsed.where(F.col("missing_columns").isNotNull())
                      .select("file_id", F.concat(F.lit("missing columns: "),
                                                  F.array_join("missing_columns", ", ")).alias("file_reason")))
-    return lines.drop("_first_bad"), missing
+    return lines, missing
 
 
 def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:

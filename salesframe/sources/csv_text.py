@@ -60,12 +60,11 @@ def _parse_file(file_id: int, content: str) -> list[tuple]:
 
 
 def _parse_batches(batches):
+    """Parse each file of each Arrow batch; emit its rows file by file."""
     cols = [f.name for f in PARSED_SCHEMA.fields]
     for pdf in batches:
-        rows = []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
-            rows.extend(_parse_file(int(fid), content or ""))
-        yield pd.DataFrame.from_records(rows, columns=cols)
+            yield pd.DataFrame.from_records(_parse_file(int(fid), content or ""), columns=cols)
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
