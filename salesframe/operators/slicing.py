@@ -7,8 +7,9 @@ view is exploded into the value combinations it accepts, with a wildcard for
 an unfiltered field, and each line emits one key per filter pattern (which of
 the three fields are filtered). A hash join on those keys then matches every
 line with exactly the views it passes. The views side is a small table of
-saved selections and is broadcast; the lines side is never shuffled for the
-join.
+saved selections: its keys are counted first and broadcast when they are
+at most ``MAX_BROADCAST_KEYS``, so the lines side is not shuffled for the
+join; beyond that the join is left to a shuffle join.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = ["year", "region", "category"]
+# Largest number of exploded view keys that is broadcast to every task.
+MAX_BROADCAST_KEYS = 1_000_000
 _LISTS = {"year": "years", "region": "regions", "category": "categories"}
 
 
@@ -74,7 +77,8 @@ def match_views(lines: DataFrame, views: DataFrame, fields: list[str] = FIELDS)
     vk = view_keys(views, fields)
     lk = line_keys(lines, fields)
     cond = [lk[k].eqNullSafe(vk[k]) for k in keys]
-    joined = lk.join(F.broadcast(vk), cond)
+    small = vk.count() <= MAX_BROADCAST_KEYS
+    joined = lk.join(F.broadcast(vk) if small else vk, cond)
     return joined.drop(*[vk[k] for k in keys]).drop(*keys)
 
 

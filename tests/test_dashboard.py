@@ -39,6 +39,8 @@ FACT_ONLY = [
     ("product_sales_pareto", T.product_sales_pareto, T.PRODUCT_SALES_PARETO_SQL, False),
     ("discount_loss_share", T.discount_loss_share, T.DISCOUNT_LOSS_SHARE_SQL, False),
     ("product_rank_shift", T.product_rank_shift, T.PRODUCT_RANK_SHIFT_SQL, False),
+    ("discount_band_by_category", T.discount_band_by_category, T.DISCOUNT_BAND_BY_CATEGORY_SQL, False),
+    ("order_size_distribution", T.order_size_distribution, T.ORDER_SIZE_DISTRIBUTION_SQL, False),
 ]
 
 
