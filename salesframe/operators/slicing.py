@@ -25,6 +25,29 @@ MAX_BROADCAST_KEYS = 1_000_000
 _LISTS = {"year": "years", "region": "regions", "category": "categories"}
 
 
+def slice_orders(fact: DataFrame, years: list[int] | None = None, regions: list[str] | None = None,
+                 categories: list[str] | None = None) -> DataFrame:
+    """Lines passing one slicer selection: any of the values within a field, all fields.
+
+    An empty or missing list leaves the field unfiltered. Years become date
+    ranges on order_date, so Parquet statistics and year partitions prune.
+    """
+    out = fact
+    if years:
+        d = F.col("order_date")
+        ranges = [(d >= F.lit(f"{y:04d}-01-01").cast("date")) & (d < F.lit(f"{y + 1:04d}-01-01").cast("date"))
+                  for y in sorted(set(years))]
+        cond = ranges[0]
+        for r in ranges[1:]:
+            cond = cond | r
+        out = out.where(cond)
+    if regions:
+        out = out.where(F.col("region").isin(list(regions)))
+    if categories:
+        out = out.where(F.col("category").isin(list(categories)))
+    return out
+
+
 def _filtered(views: DataFrame, field: str) -> Column:
     lst = F.col(_LISTS[field])
     return lst.isNotNull() & (F.size(lst) > 0)
