@@ -13,7 +13,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from salesframe.functions.money import derived_amounts
 from salesframe.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
 from salesframe.session import data_key, work_dir
 from salesframe.sources.csv_text import parse_csv_files, scan_csv_files, scan_csv_fixed
-from salesframe.sources.tables import read_table, table_job
+from salesframe.sources.tables import read_or_empty, read_table, table_job
 
 TARGET_SCHEMA = T.StructType([T.StructField("file_id", T.LongType())] + FACT_SCHEMA.fields)
 REJECT_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()),
@@ -54,13 +53,6 @@ csv_file_scan_job = table_job(csv_file_scan, "extract_files")
 csv_scan_fixed_job = table_job(csv_scan_fixed, "extract_files")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:  # the folder does not exist yet: nothing stored
-        return spark.createDataFrame([], schema)
-
-
 def classify_file_lines(files: DataFrame) -> DataFrame:
     """Parsed lines with their file's verdict, and the files missing columns.
 
@@ -101,8 +93,8 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
     lines are checkpointed once so both writes see the same parse.
     """
     spark = files.sparkSession
-    done = (_read_or_empty(spark, paths.target, TARGET_SCHEMA).select("file_id")
-            .unionByName(_read_or_empty(spark, paths.rejects, REJECT_SCHEMA).select("file_id")))
+    done = (read_or_empty(spark, paths.target, TARGET_SCHEMA).select("file_id")
+            .unionByName(read_or_empty(spark, paths.rejects, REJECT_SCHEMA).select("file_id")))
     pending = files.join(done, "file_id", "left_anti")
     lines, missing = classify_file_lines(pending)
     lines = lines.checkpoint(eager=True)
@@ -124,7 +116,7 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
 
 
 def read_ingested(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return _read_or_empty(spark, paths.target, TARGET_SCHEMA)
+    return read_or_empty(spark, paths.target, TARGET_SCHEMA)
 
 
 def ingest_paths(spark: SparkSession, data_dir: str) -> IngestPaths:

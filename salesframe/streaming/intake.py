@@ -19,12 +19,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesframe.schema import FACT_SCHEMA, RAW_COLUMNS
+from salesframe.sources.tables import read_or_empty
 from salesframe.streaming.feed import INTAKE_COLUMNS, LINE_KEY, classify, first_copies, good_lines
 
 FEED_SCHEMA = T.StructType(
@@ -67,19 +67,12 @@ def read_feed_stream(spark: SparkSession, source_dir: str, file_pattern: str = "
     return reader.parquet(source_dir)
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:  # nothing written yet
-        return spark.createDataFrame([], schema)
-
-
 def read_intake(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return _stored(spark, paths.intake, INTAKE_SCHEMA).select(*INTAKE_COLUMNS)
+    return read_or_empty(spark, paths.intake, INTAKE_SCHEMA).select(*INTAKE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return _stored(spark, paths.quarantine, QUARANTINE_SCHEMA).select(
+    return read_or_empty(spark, paths.quarantine, QUARANTINE_SCHEMA).select(
         "feed_offset", "file_name", "row_in_file", "bad_columns")
 
 
@@ -89,9 +82,9 @@ def write_micro_batch(batch: DataFrame, paths: FeedPaths) -> None:
     classified = classify(first_copies(batch))
     # The batch ids of one micro-batch: a handful of extract files.
     ids = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
-    seen = (_stored(spark, paths.intake, INTAKE_SCHEMA).where(F.col("batch_id").isin(ids))
+    seen = (read_or_empty(spark, paths.intake, INTAKE_SCHEMA).where(F.col("batch_id").isin(ids))
             .select(*LINE_KEY)
-            .unionByName(_stored(spark, paths.quarantine, QUARANTINE_SCHEMA)
+            .unionByName(read_or_empty(spark, paths.quarantine, QUARANTINE_SCHEMA)
                          .where(F.col("batch_id").isin(ids)).select(*LINE_KEY)))
     new = classified.join(seen, LINE_KEY, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:

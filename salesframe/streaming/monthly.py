@@ -20,12 +20,12 @@ import json
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from salesframe.sources.tables import read_or_empty
 from salesframe.streaming.intake import INTAKE_SCHEMA
 
 CHANGE_SCHEMA = T.StructType([
@@ -147,10 +147,7 @@ def start_monthly_sales(spark: SparkSession, intake_path: str, changes_path: str
 def read_monthly_sales(spark: SparkSession, changes_path: str) -> DataFrame:
     """Current monthly totals: the sum of all committed changes; emptied months drop out."""
     schema = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    try:
-        changes = spark.read.schema(schema).parquet(changes_path)
-    except AnalysisException:
-        changes = spark.createDataFrame([], schema)
+    changes = read_or_empty(spark, changes_path, schema)
     total = changes.groupBy("order_year", "order_month").agg(
         F.sum("d_lines").alias("lines"),
         F.sum("d_sales").alias("s"), F.sum("d_sales_n").alias("sn"),
