@@ -10,6 +10,7 @@ dashboard uses are read from Parquet once and kept on the executors
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,18 +31,23 @@ DASHBOARD_COLUMNS = ["order_id", "order_date", "ship_mode", "segment", "state",
                      "discount_percent", "sale_price", "profit"]
 
 
-def _save_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def _save(name: str, df: DataFrame, out_dir: str) -> tuple[str, str, int]:
+    path = f"{out_dir.rstrip('/')}/{name}"
+    seen = Observation(name)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return name, path, int(seen.get["rows"])
+
+
+def _save_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str,
+              concurrent_jobs: int = 4) -> DataFrame:
     """Write each result to ``out_dir/<name>``; return one summary row per result.
 
-    Row counts are observed while each result is written, so nothing is
-    read back.
+    The results are independent, so up to ``concurrent_jobs`` of them are
+    submitted at once and share the cluster. Row counts are observed while
+    each result is written, so nothing is read back.
     """
-    summary = []
-    for name, df in results.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        seen = Observation(name)
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        summary.append((name, path, int(seen.get["rows"])))
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        summary = list(pool.map(lambda item: _save(item[0], item[1], out_dir), results.items()))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
