@@ -35,8 +35,13 @@ PARSED_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
 
-def _parse_file(file_id: int, content: str) -> list[tuple]:
-    """Records of one file bound to the raw columns, or one row naming missing columns."""
+# Records of one file handed back per output batch, so a very large file is
+# emitted in pieces rather than held whole as rows.
+RECORDS_PER_CHUNK = 10_000
+
+
+def _parse_file(file_id: int, content: str):
+    """Chunks of records of one file bound to the raw columns, or one row naming missing columns."""
     if content.startswith(BOM):
         content = content[1:]
     records = csv.reader(io.StringIO(content, newline=""))
@@ -47,24 +52,30 @@ def _parse_file(file_id: int, content: str) -> list[tuple]:
         position.setdefault(n, i)
     missing = [c for c in RAW_COLUMNS if c not in position]
     if missing:
-        return [(file_id, None, missing) + (None,) * len(RAW_COLUMNS)]
+        yield [(file_id, None, missing) + (None,) * len(RAW_COLUMNS)]
+        return
     idx = [position[c] for c in RAW_COLUMNS]
-    out = []
+    chunk = []
     line = 0
     for rec in records:
         if not rec:
             continue
         line += 1
-        out.append((file_id, line, None) + tuple(rec[i] if i < len(rec) else None for i in idx))
-    return out
+        chunk.append((file_id, line, None) + tuple(rec[i] if i < len(rec) else None for i in idx))
+        if len(chunk) >= RECORDS_PER_CHUNK:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
 
 
 def _parse_batches(batches):
-    """Parse each file of each Arrow batch; emit its rows file by file."""
+    """Parse each file of each Arrow batch; emit its rows in chunks."""
     cols = [f.name for f in PARSED_SCHEMA.fields]
     for pdf in batches:
         for fid, content in zip(pdf["file_id"], pdf["content"]):
-            yield pd.DataFrame.from_records(_parse_file(int(fid), content or ""), columns=cols)
+            for chunk in _parse_file(int(fid), content or ""):
+                yield pd.DataFrame.from_records(chunk, columns=cols)
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:

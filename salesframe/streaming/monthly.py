@@ -1,17 +1,20 @@
 """Running sales and profit per order month over the feed, latest versions only.
 
-A second stream reads the intake table. A stateful operator keyed by order
-id keeps the current version of each order (its extraction time, batch and
-lines) and emits signed changes per order month: when a newer version
-arrives, the old version's lines are withdrawn and the new ones added; an
-older version arriving late is ignored; further lines of the current
-version are added. Lines without an order id are added as they come.
-Nothing is dropped for lateness.
-
-Each micro-batch's changes are summed per month and written to their own
-epoch folder, replaced whole on a replay; the state store replays the same
-epoch to the same changes, so the sum over epochs is exact after restarts.
-The monthly result is the sum of all changes.
+A second stream reads the intake table, where every source line appears
+exactly once. A stateful operator keyed by order id keeps the current
+version of each order (extraction time and batch) with that version's
+totals per order month, and emits signed changes per month: when a newer
+version arrives, the old version's totals are withdrawn and the new lines
+added; an older version arriving late is ignored; further lines of the
+current version are added. Lines without an order id are added as they
+come. Nothing is dropped for lateness.
+
+The operator reads an order's rows chunk by chunk and keeps only per-version,
+per-month totals, so memory stays small even for an order with very many
+lines. Each micro-batch's changes are summed per month and written to their
+own epoch folder, replaced whole on a replay; the state store replays the
+same epoch to the same changes, so the sum over epochs is exact after
+restarts. The monthly result is the sum of all changes.
 """
 
 from __future__ import annotations
@@ -45,63 +48,76 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _month_of(d) -> tuple:
+def _month_of(d) -> str:
     if d is None or d is pd.NaT or (isinstance(d, float) and d != d):
-        return (None, None)
-    return (int(d.year), int(d.month))
+        return ""
+    return f"{int(d.year)}-{int(d.month)}"
 
 
-def _amount(v):
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    return str(v)
+def _is_missing(v) -> bool:
+    return v is None or (isinstance(v, float) and v != v)
 
 
-def _add_change(changes: dict, record: list, sign: int) -> None:
-    year, month, sale, profit = record
-    c = changes.setdefault((year, month), [0, Decimal(0), 0, Decimal(0), 0])
-    c[0] += sign
-    if sale is not None:
-        c[1] += Decimal(sale) * sign
-        c[2] += sign
-    if profit is not None:
-        c[3] += Decimal(profit) * sign
-        c[4] += sign
+def _new_totals() -> list:
+    return [0, Decimal(0), 0, Decimal(0), 0]
 
 
-def _track_order(key, batches, state):
-    """Keep one order's current version; emit signed monthly changes.
+def _add_line(totals: list, sale, profit) -> None:
+    totals[0] += 1
+    if not _is_missing(sale):
+        totals[1] += Decimal(sale)
+        totals[2] += 1
+    if not _is_missing(profit):
+        totals[3] += Decimal(profit)
+        totals[4] += 1
+
+
+def _merge(changes: dict, months: dict, sign: int) -> None:
+    for month, t in months.items():
+        c = changes.setdefault(month, _new_totals())
+        c[0] += sign * t[0]
+        c[1] += sign * Decimal(t[1])
+        c[2] += sign * t[2]
+        c[3] += sign * Decimal(t[3])
+        c[4] += sign * t[4]
 
-    Plain Python over the order's few rows: one call per order and
-    micro-batch, with no per-call pandas grouping.
-    """
+
+def _track_order(key, batches, state):
+    """Keep one order's current version and its monthly totals; emit signed changes."""
     if state.exists:
-        micros, batch, lines_json = state.get
+        micros, batch, months_json = state.get
         current = (micros, batch)
-        lines = {int(k): v for k, v in json.loads(lines_json).items()}
+        months = json.loads(months_json)
     else:
-        current, lines = None, {}
-    rows = []
+        current, months = None, {}
+    incoming: dict = {}
     for pdf in batches:
         stamps = pdf["extracted_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-        rows.extend(zip(stamps, pdf["batch_id"].tolist(), pdf["row_in_file"].tolist(),
-                        pdf["order_date"].tolist(), pdf["sale_price"].tolist(), pdf["profit"].tolist()))
-    rows.sort(key=lambda r: (r[0], r[1]))
+        for micros, batch, day, sale, profit in zip(
+                stamps, pdf["batch_id"].tolist(), pdf["order_date"].tolist(),
+                pdf["sale_price"].tolist(), pdf["profit"].tolist()):
+            version = incoming.setdefault((int(micros), int(batch)), {})
+            _add_line(version.setdefault(_month_of(day), _new_totals()), sale, profit)
     changes: dict = {}
-    for micros, batch, line, day, sale, profit in rows:
-        version = (int(micros), int(batch))
+    for version in sorted(incoming):
         if current is not None and version < current:
             continue
         if current is None or version > current:
-            for rec in lines.values():
-                _add_change(changes, rec, -1)
-            lines, current = {}, version
-        if int(line) not in lines:
-            rec = [*_month_of(day), _amount(sale), _amount(profit)]
-            lines[int(line)] = rec
-            _add_change(changes, rec, +1)
-    state.update((current[0], current[1], json.dumps({str(k): v for k, v in lines.items()})))
-    records = [(y, m, c[0], c[1], c[2], c[3], c[4]) for (y, m), c in changes.items()]
+            _merge(changes, months, -1)
+            months, current = {}, version
+        for month, t in incoming[version].items():
+            stored = months.setdefault(month, [0, "0", 0, "0", 0])
+            stored[0] += t[0]
+            stored[1] = str(Decimal(stored[1]) + t[1])
+            stored[2] += t[2]
+            stored[3] = str(Decimal(stored[3]) + t[3])
+            stored[4] += t[4]
+        _merge(changes, incoming[version], +1)
+    state.update((current[0], current[1], json.dumps(months)))
+    records = []
+    for month, c in changes.items():
+        year, mon = (int(x) for x in month.split("-")) if month else (None, None)
+        records.append((year, mon, c[0], c[1], c[2], c[3], c[4]))
     yield pd.DataFrame(records, columns=_CHANGE_COLUMNS, dtype=object)
 
 
