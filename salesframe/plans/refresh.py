@@ -34,7 +34,7 @@ DASHBOARD_COLUMNS = ["order_id", "order_date", "ship_mode", "segment", "state",
 def _save(name: str, df: DataFrame, out_dir: str) -> tuple[str, str, int]:
     path = f"{out_dir.rstrip('/')}/{name}"
     seen = Observation(name)
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return name, path, int(seen.get["rows"])
 
 
@@ -42,6 +42,9 @@ def _save_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str,
               concurrent_jobs: int = 4) -> DataFrame:
     """Write each result to ``out_dir/<name>``; return one summary row per result.
 
+    ``out_dir`` is a new folder per run: a run never replaces the results of
+    an earlier one, so readers of a finished run keep a consistent set.
+
     The results are independent, so up to ``concurrent_jobs`` of them are
     submitted at once and share the cluster. Row counts are observed while
     each result is written, so nothing is read back.

@@ -11,10 +11,10 @@ come. Nothing is dropped for lateness.
 
 The operator reads an order's rows chunk by chunk and keeps only per-version,
 per-month totals, so memory stays small even for an order with very many
-lines. Each micro-batch's changes are summed per month and written to their
-own epoch folder, replaced whole on a replay; the state store replays the
-same epoch to the same changes, so the sum over epochs is exact after
-restarts. The monthly result is the sum of all changes.
+lines. The changes go to Structured Streaming's file sink, whose metadata
+log lists only committed files: a replayed micro-batch neither duplicates
+nor removes anything, and the state store replays it to the same changes.
+The monthly result is the sum of all committed changes.
 """
 
 from __future__ import annotations
@@ -138,23 +138,12 @@ def monthly_changes(intake_stream: DataFrame) -> DataFrame:
     return tracked.unionByName(loose)
 
 
-def _sum_changes(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("order_year", "order_month").agg(
-        F.sum("d_lines").alias("d_lines"),
-        F.sum("d_sales").cast("decimal(20,2)").alias("d_sales"), F.sum("d_sales_n").alias("d_sales_n"),
-        F.sum("d_profit").cast("decimal(20,2)").alias("d_profit"), F.sum("d_profit_n").alias("d_profit_n"))
-
-
 def start_monthly_sales(spark: SparkSession, intake_path: str, changes_path: str, checkpoint: str,
                         available_now: bool = True):
     """Start the running monthly totals over the intake table; returns the StreamingQuery."""
     stream = spark.readStream.schema(INTAKE_SCHEMA).parquet(intake_path)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        _sum_changes(batch).write.mode("overwrite").parquet(f"{changes_path}/epoch={epoch}")
-
-    writer = (monthly_changes(stream).writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = (monthly_changes(stream).writeStream.format("parquet").outputMode("append")
+              .option("path", changes_path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -162,8 +151,7 @@ def start_monthly_sales(spark: SparkSession, intake_path: str, changes_path: str
 
 def read_monthly_sales(spark: SparkSession, changes_path: str) -> DataFrame:
     """Current monthly totals: the sum of all committed changes; emptied months drop out."""
-    schema = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    changes = read_or_empty(spark, changes_path, schema)
+    changes = read_or_empty(spark, changes_path, CHANGE_SCHEMA)
     total = changes.groupBy("order_year", "order_month").agg(
         F.sum("d_lines").alias("lines"),
         F.sum("d_sales").alias("s"), F.sum("d_sales_n").alias("sn"),
