@@ -61,3 +61,14 @@ def test_results_do_not_depend_on_partitioning(spark, fact):
     a = sorted(map(repr, D.ranked_products_per_region(fact).collect()))
     b = sorted(map(repr, D.ranked_products_per_region(fact.repartition(37)).collect()))
     assert a == b
+
+
+def test_loose_labels_merge_case_and_trailing_space_variants(spark):
+    from salesframe.functions.text import with_loose_labels
+    # Made-up lines: one state spelled three ways.
+    df = spark.createDataFrame([("Texas", 1.0), ("TEXAS", 2.0), ("Texas ", 3.0), ("Ohio", 4.0)],
+                               "state string, sale_price double")
+    exact = D.sales_by_state(df).count()
+    merged = {r.state.strip().lower(): r.total_sales
+              for r in D.sales_by_state(with_loose_labels(df, ["state"])).collect()}
+    assert exact == 4 and merged == {"texas": 6.0, "ohio": 4.0}
