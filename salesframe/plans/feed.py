@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesframe.plans.loads import retail_location
 from salesframe.schema import MISSING_TOKENS, RAW_COLUMNS, TEXT_LIMITS
 from salesframe.session import data_key, work_dir
 from salesframe.sources.sinks import replace_table
@@ -45,7 +46,7 @@ def feed_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root, paths = _ingest(spark, data_dir, "feed_upsert")
     merged = FD.upsert_orders(read_table(spark, data_dir, "order_fact"), read_intake(spark, paths))
     table = f"retail.order_lines_merged_{data_key(data_dir)}"
-    replace_table(merged, table, f"{root}/merged")
+    replace_table(merged, table, f"{root}/merged", database_location=retail_location(spark))
     return spark.table(table)
 
 

@@ -22,7 +22,7 @@ from salesframe.functions.money import derived_amounts
 from salesframe.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
 from salesframe.session import data_key, work_dir
 from salesframe.sources.csv_text import parse_csv_files, scan_csv_files, scan_csv_fixed
-from salesframe.sources.tables import read_or_empty, read_table, table_job
+from salesframe.sources.tables import ensure_table, read_or_empty, read_table, table_job
 
 TARGET_SCHEMA = T.StructType([T.StructField("file_id", T.LongType())] + FACT_SCHEMA.fields)
 REJECT_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()),
@@ -93,6 +93,8 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
     lines are checkpointed once so both writes see the same parse.
     """
     spark = files.sparkSession
+    ensure_table(spark, paths.target, TARGET_SCHEMA)
+    ensure_table(spark, paths.rejects, REJECT_SCHEMA)
     done = (read_or_empty(spark, paths.target, TARGET_SCHEMA).select("file_id")
             .unionByName(read_or_empty(spark, paths.rejects, REJECT_SCHEMA).select("file_id")))
     pending = files.join(done, "file_id", "left_anti")

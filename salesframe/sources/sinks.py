@@ -40,10 +40,12 @@ def table_exists(spark, name: str) -> bool:
 
 
 def replace_table(df: DataFrame, table: str, location: str, metrics: dict | None = None,
-                  partition_by: list[str] | None = None) -> LoadReport:
+                  partition_by: list[str] | None = None,
+                  database_location: str | None = None) -> LoadReport:
     """Replace catalog table ``table`` (``db.name``) with ``df``.
 
-    Creates the database if absent. The data goes to a fresh version folder
+    Creates the database if absent, at ``database_location`` when given
+    (otherwise under the session's warehouse). The data goes to a fresh version folder
     under ``location``; ``metrics`` are extra named aggregate Columns
     observed during the same write (for example rows without a ship mode).
     Raises ``LoadAuditError`` if the stored count differs from the count
@@ -52,7 +54,8 @@ def replace_table(df: DataFrame, table: str, location: str, metrics: dict | None
     spark = df.sparkSession
     database = table.split(".")[0] if "." in table else None
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     version = f"{location.rstrip('/')}/_v{stamp}_{uuid.uuid4().hex[:8]}"
     obs = Observation("load")

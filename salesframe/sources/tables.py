@@ -27,6 +27,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty Parquet table at ``path`` if nothing is stored there yet."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
 def table_job(fn: Callable[..., DataFrame], *tables: str) -> Callable[[SparkSession, str], DataFrame]:
     """Wrap a DataFrame function as a job of (spark, data_dir).
 

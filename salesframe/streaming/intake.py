@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesframe.schema import FACT_SCHEMA, RAW_COLUMNS
-from salesframe.sources.tables import read_or_empty
+from salesframe.sources.tables import ensure_table, read_or_empty
 from salesframe.streaming.feed import INTAKE_COLUMNS, LINE_KEY, classify, first_copies, good_lines
 
 FEED_SCHEMA = T.StructType(
@@ -106,6 +106,8 @@ def start_feed_intake(spark: SparkSession, source_dir: str, paths: FeedPaths,
     With ``available_now`` the stream takes in everything present and stops;
     otherwise it keeps running on ``processing_time`` triggers.
     """
+    ensure_table(spark, paths.intake, INTAKE_SCHEMA)
+    ensure_table(spark, paths.quarantine, QUARANTINE_SCHEMA)
     stream = read_feed_stream(spark, source_dir, file_pattern, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, epoch: write_micro_batch(df, paths))
