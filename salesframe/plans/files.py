@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesframe.functions.cells import failing_columns, parse_cell
+from salesframe.functions.cells import failing_columns, null_if_token, parse_cell
 from salesframe.functions.money import derived_amounts
 from salesframe.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
 from salesframe.session import data_key, work_dir
@@ -53,16 +53,17 @@ csv_file_scan_job = table_job(csv_file_scan, "extract_files")
 csv_scan_fixed_job = table_job(csv_scan_fixed, "extract_files")
 
 
-def classify_file_lines(files: DataFrame) -> DataFrame:
+def classify_file_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed lines with their file's verdict, and the files missing columns.
 
-    The first result has one row per data line with ``bad_columns``,
-    ``file_reason`` (NULL when the whole file is accepted) and the typed
-    fact columns. The second has (file_id, file_reason) for each file whose
-    header lacks a required column.
+    ``parsed`` is the output of ``parse_csv_files``. The first result has one
+    row per data line with ``bad_columns``, ``file_reason`` (NULL when the
+    whole file is accepted) and the typed fact columns. The second has
+    (file_id, file_reason) for each file whose header lacks a required column.
     """
-    parsed = parse_csv_files(files)
-    lines = scan_csv_files(files)
+    lines = (parsed.where(F.col("missing_columns").isNull())
+                   .select("file_id", "line_number",
+                           *[null_if_token(F.col(c)).alias(c) for c in RAW_COLUMNS]))
     bad = failing_columns({c: F.col(c) for c in RAW_COLUMNS})
     lines = lines.withColumn("bad_columns", bad)
     # One verdict row per file, aggregated map-side, then joined back: a
@@ -89,8 +90,9 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
 
     Accepted rows are appended to the target (file_id and the 19 fact
     columns); rejected files are appended to ``paths.rejects`` with their
-    reason, and rows written per file to ``paths.ledger``. The classified
-    lines are checkpointed once so both writes see the same parse.
+    reason, and rows written per file to ``paths.ledger``. The files are
+    parsed once and the parse is checkpointed, so every write sees the same
+    parse and none repeats it.
     """
     spark = files.sparkSession
     ensure_table(spark, paths.target, TARGET_SCHEMA)
@@ -98,8 +100,8 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
     done = (read_or_empty(spark, paths.target, TARGET_SCHEMA).select("file_id")
             .unionByName(read_or_empty(spark, paths.rejects, REJECT_SCHEMA).select("file_id")))
     pending = files.join(done, "file_id", "left_anti")
-    lines, missing = classify_file_lines(pending)
-    lines = lines.checkpoint(eager=True)
+    parsed = parse_csv_files(pending).checkpoint(eager=True)
+    lines, missing = classify_file_lines(parsed)
     now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
 
     accepted = lines.where(F.col("file_reason").isNull()).select("file_id", *FACT_COLUMNS)

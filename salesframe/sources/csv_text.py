@@ -86,7 +86,14 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     ``missing_columns`` listing them; other rows have ``missing_columns``
     NULL. Blank lines are skipped and not counted.
     """
-    return files.select("file_id", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    files = files.select("file_id", "content")
+    # A small table of large text cells can sit in a single split; spread the
+    # files over the cluster so they are parsed in parallel. Inputs that are
+    # already split at least that finely are left where they are.
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        files = files.repartition(parallelism, "file_id")
+    return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def scan_csv_files(files: DataFrame) -> DataFrame:

@@ -100,11 +100,12 @@ def write_micro_batch(batch: DataFrame, paths: FeedPaths) -> None:
 
 def start_feed_intake(spark: SparkSession, source_dir: str, paths: FeedPaths,
                       file_pattern: str = "*.parquet", available_now: bool = True,
-                      processing_time: str | None = None, max_files_per_trigger: int | None = None):
+                      processing_time: str | None = None, max_files_per_trigger: int | None = 1000):
     """Start the intake stream; returns the StreamingQuery.
 
     With ``available_now`` the stream takes in everything present and stops;
-    otherwise it keeps running on ``processing_time`` triggers.
+    otherwise it keeps running on ``processing_time`` triggers. A micro-batch
+    takes at most ``max_files_per_trigger`` new feed files.
     """
     ensure_table(spark, paths.intake, INTAKE_SCHEMA)
     ensure_table(spark, paths.quarantine, QUARANTINE_SCHEMA)
