@@ -124,3 +124,43 @@ def test_ingest_rows_equal_the_cleaner(spark, small_dir):
     for p in per_file[1:]:
         want = want.unionByName(p)
     assert_same(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_fixed_scan_keeps_quotes_and_splits_every_line(spark):
+    header = ",".join(RAW_HEADERS[::-1])
+    # Made-up file: reversed header order, CRLF endings, a byte-order mark,
+    # a quoted comma, a short record, an extra field and an empty record.
+    body = [
+        ",".join(["0", "1", "20", "10", "P1", "Chairs", "Furniture", "East", "00123", "Ohio",
+                  '"Troy', ' North"', "United States", "Consumer", "unknown", "2023-01-05", "9"][:16]),
+        "5,1",
+        ",".join(["1"] * 17),
+        "",
+    ]
+    content = "﻿" + header + "\r\n" + "\r\n".join(body) + "\r\n"
+    bad_header = "order id," + ",".join(RAW_HEADERS[1:]) + "\n1,2\n"
+    files = spark.createDataFrame([(1, content), (2, bad_header)], "file_id bigint, content string")
+    rows = {r.line_number: r for r in scan_csv_fixed(files).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert all(r.file_id == 1 for r in rows.values())
+    # Field k goes to the column named by header field k, quotes kept as text.
+    assert rows[1].discount_percent == "0" and rows[1].state == "Ohio" and rows[1].postal_code == "00123"
+    assert rows[1].city == '"Troy' and rows[1].country == ' North"'
+    assert rows[2].discount_percent == "5" and rows[2].quantity == "1" and rows[2].order_id is None
+    assert rows[3].order_id == "1"
+
+
+def test_spark_csv_reader_pipeline_binds_by_name(spark, tmp_path):
+    from salesframe.operators.cleaning import clean_orders
+    from salesframe.sources.csv_files import read_csv_extract
+    # Made-up extract file: padded lower-case headers, a quoted line break and doubled quotes.
+    text = ("  order id , order date ,ship mode,segment,country,city,state,postal code,region,category,"
+            "sub category,product id,cost price,list price,quantity,discount percent\n"
+            '1,2023-01-05,Same Day,Consumer,United States,"Troy, ""North""\nAnnex",Ohio,00123,East,'
+            "Furniture,Chairs,P1,10,20,1,5\n")
+    path = tmp_path / "extract.csv"
+    path.write_text(text, encoding="utf-8")
+    row = clean_orders(read_csv_extract(spark, str(path), multi_line=True)).collect()[0]
+    assert row.city == 'Troy, "North"\nAnnex'
+    assert row.postal_code == "00123"
+    assert str(row.sale_price) == "19.00"
