@@ -102,3 +102,15 @@ def test_late_older_version_does_not_replace_newer(spark, tmp_path):
     merged = FD.upsert_orders(spark.createDataFrame([], read_intake(spark, paths).drop(
         "batch_id", "file_name", "row_in_file", "extracted_at").schema), read_intake(spark, paths))
     assert [float(r.sale_price) for r in merged.collect()] == [40.0]
+
+
+def test_extraction_days_do_not_depend_on_session_time_zone(spark, small_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        daily = spark_rows(feed.feed_daily_intake(spark, small_dir))
+        late = spark_rows(feed.late_arrivals(spark, small_dir).select("file_name", "row_in_file", "days_late"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(daily, spark_rows(feed.feed_daily_intake(spark, small_dir)))
+    assert_same(late, spark_rows(feed.late_arrivals(spark, small_dir).select("file_name", "row_in_file", "days_late")))
