@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions import measures as M
-from salesframe.functions.dates import in_year, month_name, month_of, year_of
+from salesframe.functions.dates import month_name, month_of, year_of
 from salesframe.functions.money import null_aware_difference, safe_divide
 from salesframe.operators.aggregates import pivot_to_map
 from salesframe.operators.ranking import rank_per_group, top_n_with_ties

@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from salesframe.operators.cleaning import clean_orders, normalize_header
