@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesframe.plans import dashboard as D
 from salesframe.plans import measures as M
@@ -63,3 +64,19 @@ def test_view_datasets(spark, data_dir, name, fn, sql):
     fact = read_table(spark, data_dir, "order_fact")
     views = read_table(spark, data_dir, "dashboard_views")
     check_against_sql(fn(fact, views), data_dir, sql)
+
+
+def test_view_datasets_without_broadcast(spark, data_dir, monkeypatch):
+    """Past the broadcast limit the view keys are shuffle-joined, with the same result."""
+    from salesframe.operators import slicing
+    monkeypatch.setattr(slicing, "MAX_BROADCAST_KEYS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = read_table(spark, data_dir, "order_fact")
+        views = read_table(spark, data_dir, "dashboard_views")
+        matched = slicing.match_views(fact.withColumn("year", F.year("order_date")), views)
+        assert "BroadcastHashJoin" not in matched._jdf.queryExecution().sparkPlan().toString()
+        check_against_sql(D.kpi_by_view(fact, views), data_dir, D.KPI_BY_VIEW_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
