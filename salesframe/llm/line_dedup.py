@@ -8,10 +8,10 @@ moves only hashes, ids and positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm.text import lower_ascii, strip, whole
+from salesframe.llm.text import bind, lower_ascii, strip, whole
 from salesframe.sources.tables import read_table
 
 
@@ -50,16 +50,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2,
                .groupBy("id").agg(F.collect_set("position").alias("_dropped_lines")))
     joined = docs.drop(into).join(dropped.withColumnRenamed("id", "_dropped_id").hint("shuffle_hash"),
                                   F.col(id_col) == F.col("_dropped_id"), "left")
-    lines = F.split(whole(F.col(text_col)), "\n")
-    last = F.regexp_count(whole(F.col(text_col)), F.lit("\n"))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), last), F.col("_dropped_lines")),
-                       lambda i: F.get(F.col("_all_lines"), i))
-    result = joined.withColumn("_all_lines", lines).withColumn(into, F.struct(
-        F.size("_all_lines").cast("long").alias("n_lines"),
+    text = F.col("_whole_text")
+
+    def without_dropped(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped_lines"))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    result = joined.withColumn("_whole_text", whole(F.col(text_col))).withColumn(into, F.struct(
+        (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped_lines"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("_dropped_lines").isNull(), whole(F.col(text_col)))
-         .otherwise(F.array_join(kept, "\n")).alias("kept")))
-    return result.drop("_dropped_id", "_dropped_lines", "_all_lines")
+        F.when(F.col("_dropped_lines").isNull(), text).otherwise(bind(F.split(text, "\n"), without_dropped))
+        .alias("kept")))
+    return result.drop("_dropped_id", "_dropped_lines", "_whole_text")
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm.text import strip, whole, words
+from salesframe.llm.text import strip, whole, with_settled, words
 from salesframe.sources.tables import read_table
 
 BUCKETS = 10_000
@@ -134,7 +134,7 @@ def judge_quality(docs: DataFrame, model: NgramModel, min_score: float = MIN_SCO
     out = docs.drop(into)
     for name, column in steps:
         out = out.withColumn(name, column)
-    return out.withColumn(into, F.struct(
+    return with_settled(out, into, F.struct(
         F.col("_n_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
