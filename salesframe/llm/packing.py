@@ -119,8 +119,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACIT
             id_type = batch.schema.field(0).type
             for k in range(0, len(batch), 1000):
                 part = batch.slice(k, 1000)
-                for doc, text in zip(part.column(0), part.column(1), strict=True):
-                    packer.add(doc.as_py(), encode(text.as_py()) + end)
+                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+                    packer.add(doc, ids + end)
                 yield taken()
         packer.finish()
         if rows:

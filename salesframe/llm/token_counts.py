@@ -46,7 +46,8 @@ def extend_cache(docs: DataFrame, tokenizer_json: str, cache_path: str, text_col
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder(tokenizer.value).encode
         for batch in batches:
-            yield pa.array([len(encode(text.as_py())) // 4 for text in batch], pa.int64())
+            parts = (encode(batch.slice(k, 1000).to_pylist()) for k in range(0, len(batch), 1000))
+            yield pa.array([len(ids) // 4 for part in parts for ids in part], pa.int64())
 
     texts = _with_digest(docs.select(text_col), text_col)
     missing = (texts.join(_stored(spark, cache_path, version), F.col("_digest") == F.col("text_digest"), "left_anti")

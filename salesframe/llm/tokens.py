@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+import sys
+from array import array
+from itertools import chain, groupby
+from operator import itemgetter
 
 _AFTER_WORD = re.compile(r"(.*[^\W\d_])([^\w\s']+)", re.DOTALL)
 _PROBES = ["It's one,  two\n three!? <|endoftext|>, foür%%% 五 6 7! \r\n x", " a, b \t c d\n", "A 12 3.4 'll we'll x.\ny"]
-_MAX_KNOWN, _LONG = 1_000_000, 64
+_MARKS = ".,;:!?%&#$*\n"
+_MAX_KNOWN, _LONG = 1_500_000, 64
 
 
 def read_tokenizer(path: str) -> str:
@@ -23,6 +26,13 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def _bytes(ids: list[int]) -> bytes:
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class _Pieces(dict):
     """The ids of pieces by their text, each with ``before`` in front of it; ``tails`` has those without."""
 
@@ -58,7 +68,7 @@ class Encoder:
         self._cuts = all(self._encode_pieces(p) == self._encode_whole(p) for p in _PROBES)
 
     def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_pieces(self, text: str) -> bytes:
         first, *later = text.split(" ")
@@ -67,14 +77,29 @@ class Encoder:
         except TypeError:  # a piece without ids of its own
             return self._encode_whole(text)
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text; a missing text has none."""
+    def _learn(self, texts: list[str]) -> None:
+        """Encode the new words of some texts together, which is far faster than one by one."""
+        known = self._later
+        pieces = set(chain.from_iterable(t.split(" ") for t in texts))
+        stems = {p.rstrip(_MARKS) for p in pieces if p not in known}
+        words = [w for w in stems if w.isalpha() and len(w) <= _LONG and w not in known]
+        for k in range(0, len(words), 2_000):
+            part = words[k:k + 2_000]
+            found = self._tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
+            ids = [_bytes([i for _, i in own]) for _, own in groupby(zip(found.word_ids, found.ids), itemgetter(0))]
+            if len(ids) == len(part):  # one group of tokens for each word
+                known.update(zip(part, ids))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; a missing text has none."""
+        texts = [t or "" for t in texts]
         if not self._cuts:
-            return self._encode_whole(text or "")
+            return [self._encode_whole(t) for t in texts]
         if len(self._later) + len(self._first) > _MAX_KNOWN:
             self._later.clear()
             self._first.clear()
-        return self._encode_pieces(text or "")
+        self._learn(texts)
+        return [self._encode_pieces(t) for t in texts]
 
 
 _encoders: dict[str, Encoder] = {}
