@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--csv", required=True, help="extract file, folder or glob")
     load.add_argument("--table", required=True, help="catalog table, database.name")
     load.add_argument("--location", required=True, help="folder for the table's versions")
+    load.add_argument("--multi-line", action="store_true", help="read line breaks inside quotes; one task per file")
     for name, text in [("report", "save the nine analyses"), ("refresh", "write every dashboard dataset")]:
         cmd = sub.add_parser(name, help=text)
         cmd.add_argument("--data", required=True, help="folder holding order_fact.parquet (and dashboard_views.parquet)")
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"salesframe-{args.command}").getOrCreate()
     if args.command == "load":
         from salesframe.plans.loads import etl_pipeline
-        report = etl_pipeline(spark, args.csv, args.table, args.location)
+        report = etl_pipeline(spark, args.csv, args.table, args.location, args.multi_line)
         print(f"{report.table}: {report.rows_stored} rows stored, "
               f"{report.metrics['missing_ship_mode']} without a ship mode")
     elif args.command in ("report", "refresh"):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesframe.functions.money import oversized_amounts
 from salesframe.schema import (DATE_COLUMNS, INT_COLUMNS, MISSING_TOKENS,
                                PRICE_COLUMNS, RAW_COLUMNS, TEXT_LIMITS)
 
@@ -60,12 +61,16 @@ def cell_fails(name: str, cell: Column) -> Column:
 
 
 def failing_columns(cells: dict[str, Column]) -> Column:
-    """Names of the failing cells, in the extract's column order.
+    """Names of the failing cells, in the extract's column order, then of derived amounts too large to store.
 
     ``cells`` maps raw column names to already token-nulled cells.
     """
     flags = [F.when(cell_fails(name, cells[name]), F.lit(name))
              for name in RAW_COLUMNS if name in cells]
+    priced = ("list_price", "discount_percent", "cost_price")
+    if all(name in cells for name in priced):
+        oversized = oversized_amounts(*(parse_cell(name, cells[name]) for name in priced))
+        flags += [F.when(too_large, F.lit(name)) for name, too_large in oversized.items()]
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 

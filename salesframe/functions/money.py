@@ -39,16 +39,28 @@ def round_money(amount: Column) -> Column:
     return F.bround(amount, 2).cast(MONEY_TYPE)
 
 
-def derived_amounts(list_price: Column, discount_percent: Column,
-                    cost_price: Column) -> dict[str, Column]:
-    """The three stored derived columns, each rounded independently."""
+def rounded_amounts(list_price: Column, discount_percent: Column, cost_price: Column) -> dict[str, Column]:
+    """The three derived amounts, each rounded independently, whatever their size."""
     return {
-        "discount": round_money(discount_amount(list_price, discount_percent)),
-        "sale_price": round_money(sale_price(list_price, discount_percent)),
-        "profit": round_money(profit(list_price, discount_percent, cost_price)),
+        "discount": F.bround(discount_amount(list_price, discount_percent), 2),
+        "sale_price": F.bround(sale_price(list_price, discount_percent), 2),
+        "profit": F.bround(profit(list_price, discount_percent, cost_price), 2),
     }
 
 
+def derived_amounts(list_price: Column, discount_percent: Column, cost_price: Column,
+                    strict: bool = True) -> dict[str, Column]:
+    """The three stored derived columns. One too large to store fails the job, or is NULL if not ``strict``."""
+    amounts = rounded_amounts(list_price, discount_percent, cost_price)
+    return {name: a.cast(MONEY_TYPE) if strict else a.try_cast(MONEY_TYPE) for name, a in amounts.items()}
+
+
+def oversized_amounts(list_price: Column, discount_percent: Column, cost_price: Column) -> dict[str, Column]:
+    """For each derived column, whether its amount is too large to store."""
+    amounts = rounded_amounts(list_price, discount_percent, cost_price)
+    return {name: a.isNotNull() & a.try_cast(MONEY_TYPE).isNull() for name, a in amounts.items()}
+
+
 def round_report(value: Column, places: int = 2) -> Column:
     """Round a reported figure half away from zero, as SQL ROUND does."""
     return F.round(value, places)

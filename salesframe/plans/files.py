@@ -78,7 +78,7 @@ def classify_file_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = lines.join(verdicts, "file_id", "left")
     typed = {c: parse_cell(c, F.col(c)) for c in RAW_COLUMNS}
     lines = lines.withColumns(typed).withColumns(
-        derived_amounts(F.col("list_price"), F.col("discount_percent"), F.col("cost_price")))
+        derived_amounts(F.col("list_price"), F.col("discount_percent"), F.col("cost_price"), strict=False))
     missing = (parsed.where(F.col("missing_columns").isNotNull())
                      .select("file_id", F.concat(F.lit("missing columns: "),
                                                  F.array_join("missing_columns", ", ")).alias("file_reason")))
@@ -97,12 +97,19 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
     spark = files.sparkSession
     ensure_table(spark, paths.target, TARGET_SCHEMA)
     ensure_table(spark, paths.rejects, REJECT_SCHEMA)
-    done = (read_or_empty(spark, paths.target, TARGET_SCHEMA).select("file_id")
+    ensure_table(spark, paths.ledger, LEDGER_SCHEMA)
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    recorded = read_or_empty(spark, paths.ledger, LEDGER_SCHEMA).select("file_id").checkpoint()
+    # A run that stopped after loading rows left their files out of the ledger.
+    (read_or_empty(spark, paths.target, TARGET_SCHEMA).join(recorded, "file_id", "left_anti")
+     .groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_written")).withColumn("loaded_at", now)
+     .write.mode("append").parquet(paths.ledger))
+    done = (read_or_empty(spark, paths.ledger, LEDGER_SCHEMA).select("file_id")
             .unionByName(read_or_empty(spark, paths.rejects, REJECT_SCHEMA).select("file_id")))
     pending = files.join(done, "file_id", "left_anti")
+    pending_ids = pending.select("file_id").checkpoint()
     parsed = parse_csv_files(pending).checkpoint(eager=True)
     lines, missing = classify_file_lines(parsed)
-    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
 
     accepted = lines.where(F.col("file_reason").isNull()).select("file_id", *FACT_COLUMNS)
     accepted.write.mode("append").parquet(paths.target)
@@ -111,8 +118,12 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
                     .unionByName(missing.withColumnRenamed("file_reason", "reason"))
                     .withColumn("rejected_at", now))
     rejects.write.mode("append").parquet(paths.rejects)
-    written = (lines.where(F.col("file_reason").isNull()).groupBy("file_id")
-                    .agg(F.count(F.lit(1)).alias("rows_written")).withColumn("loaded_at", now))
+    counts = (lines.where(F.col("file_reason").isNull()).groupBy("file_id")
+                   .agg(F.count(F.lit(1)).alias("rows_written")))
+    rejected = read_or_empty(spark, paths.rejects, REJECT_SCHEMA).select("file_id")
+    # Files with a header and nothing else count as loaded, with no rows.
+    written = (pending_ids.join(rejected, "file_id", "left_anti").join(counts, "file_id", "left")
+               .fillna(0, ["rows_written"]).withColumn("loaded_at", now))
     written.write.mode("append").parquet(paths.ledger)
     stats = lines.agg(F.count_distinct(F.when(F.col("file_reason").isNull(), F.col("file_id"))).alias("files_loaded"),
                       F.count_if(F.col("file_reason").isNull()).alias("rows_loaded")).first()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.functions.money import derived_amounts
+from salesframe.functions.money import rounded_amounts
 from salesframe.operators.cleaning import bind_raw_columns
 from salesframe.schema import (FACT_COLUMNS, LABEL_COLUMNS, MISSING_TOKENS,
                                ORDER_LEVEL_FIELDS, RAW_COLUMNS)
@@ -146,7 +146,7 @@ ORDER_HEADER_CONFLICTS_SQL = (
 
 def derived_value_audit(fact: DataFrame) -> DataFrame:
     """Rows whose stored discount, sale price or profit disagree with a recomputation."""
-    redo = derived_amounts(F.col("list_price"), F.col("discount_percent"), F.col("cost_price"))
+    redo = rounded_amounts(F.col("list_price"), F.col("discount_percent"), F.col("cost_price"))
     return fact.agg(F.count(F.lit(1)).alias("rows"),
                     *[F.count_if(~F.col(c).eqNullSafe(redo[c])).alias(f"{c}_mismatch")
                       for c in ["discount", "sale_price", "profit"]])
@@ -166,9 +166,9 @@ FROM r
 
 
 def normal_form(value) -> F.Column:
-    """Lower-cased, trimmed, inner white-space runs made one space."""
-    lowered = F.lower(value)
-    return F.regexp_replace(F.regexp_replace(lowered, r"^\s+|\s+$", ""), r"\s+", " ")
+    """Lower-cased letter by letter, trimmed, inner white-space runs made one space."""
+    lowered = F.lower(F.translate(value, "Σİ", "σi"))
+    return F.regexp_replace(F.regexp_replace(lowered, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
 
 
 def text_variant_groups(fact: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:

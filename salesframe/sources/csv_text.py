@@ -44,6 +44,8 @@ def _parse_file(file_id: int, content: str):
     """Chunks of records of one file bound to the raw columns, or one row naming missing columns."""
     if content.startswith(BOM):
         content = content[1:]
+    # An unclosed quote makes one cell of all that follows; the length rules judge it.
+    csv.field_size_limit(2**31 - 1)
     records = csv.reader(io.StringIO(content, newline=""))
     header = next(records, None) or []
     names = [normalize_header(h) for h in header]
@@ -88,11 +90,8 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     """
     files = files.select("file_id", "content")
     # A small table of large text cells can sit in a single split; spread the
-    # files over the cluster so they are parsed in parallel. Inputs that are
-    # already split at least that finely are left where they are.
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < parallelism:
-        files = files.repartition(parallelism, "file_id")
+    # files over the cluster so they are parsed in parallel.
+    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
     return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 

@@ -49,7 +49,9 @@ def replace_table(df: DataFrame, table: str, location: str, metrics: dict | None
     under ``location``; ``metrics`` are extra named aggregate Columns
     observed during the same write (for example rows without a ship mode).
     Raises ``LoadAuditError`` if the stored count differs from the count
-    sent, leaving the previous version as the table.
+    sent, leaving the previous version as the table. If the columns differ
+    from the stored table's, the stored one stays under a name that ends in
+    ``_before_`` and the time.
     """
     spark = df.sparkSession
     database = table.split(".")[0] if "." in table else None
@@ -70,7 +72,12 @@ def replace_table(df: DataFrame, table: str, location: str, metrics: dict | None
     stored = spark.read.parquet(version).count()
     if stored != sent:
         raise LoadAuditError(f"{table}: sent {sent} rows but {stored} are stored in {version}")
-    if table_exists(spark, table):
+    exists = table_exists(spark, table)
+    if exists and spark.table(table).schema != spark.read.parquet(version).schema:
+        # Other columns need a new catalog entry. The old one keeps its data under another name.
+        spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(f'{table}_before_{stamp.lower()}')}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {_quote(table)}")
     else:

@@ -23,7 +23,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """The Parquet data at ``path`` with ``schema``, or no rows if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

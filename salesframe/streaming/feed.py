@@ -47,7 +47,7 @@ def classify(lines: DataFrame) -> DataFrame:
     typed = nulled.withColumn("bad_columns", bad).withColumns(
         {c: parse_cell(c, F.col(c)) for c in RAW_COLUMNS})
     typed = typed.withColumns(derived_amounts(F.col("list_price"), F.col("discount_percent"),
-                                              F.col("cost_price")))
+                                              F.col("cost_price"), strict=False))
     return typed.select(*[c for c in FEED_META if c in lines.columns], "bad_columns", *FACT_COLUMNS)
 
 
