@@ -11,13 +11,14 @@ import os
 import re
 import sys
 from array import array
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, islice, pairwise
+
+import numpy as np
 
 _AFTER_WORD = re.compile(r"(.*[^\W\d_])([^\w\s']+)", re.DOTALL)
 _PROBES = ["It's one,  two\n three!? <|endoftext|>, foür%%% 五 6 7! \r\n x", " a, b \t c d\n", "A 12 3.4 'll we'll x.\ny"]
 _MARKS = ".,;:!?%&#$*\n"
-_MAX_KNOWN, _LONG = 1_500_000, 64
+_MAX_KNOWN, _LONG, _MAX_CHARS = 1_500_000, 64, 8_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -64,31 +65,38 @@ class Encoder:
         self._tokenizer.no_padding()
         self._first = _Pieces(self._encode_whole, "")
         self._later = _Pieces(self._encode_whole, " ", self._first)
+        # Tokens that begin with a space are written with the same first character.
+        mark = self._tokenizer.id_to_token(self._tokenizer.encode(" a", add_special_tokens=False).ids[0])[0]
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._after_space = np.array([(t or "").startswith(mark) for t in tokens])
         # A tokenizer that looks across such cuts gets whole texts.
-        self._cuts = all(self._encode_pieces(p) == self._encode_whole(p) for p in _PROBES)
+        self._cuts = all(self._encode_pieces(p.split(" ")) == self._encode_whole(p) for p in _PROBES)
 
     def _encode_whole(self, text: str) -> bytes:
         return _bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_pieces(self, text: str) -> bytes:
-        first, *later = text.split(" ")
+    def _encode_pieces(self, pieces: list[str]) -> bytes:
+        later = map(self._later.__getitem__, islice(pieces, 1, None))
         try:
-            return self._first[first] + b"".join(map(self._later.__getitem__, later))
+            return self._first[pieces[0]] + b"".join(later)
         except TypeError:  # a piece without ids of its own
-            return self._encode_whole(text)
+            return self._encode_whole(" ".join(pieces))
 
-    def _learn(self, texts: list[str]) -> None:
+    def _learn(self, texts: list[list[str]]) -> None:
         """Encode the new words of some texts together, which is far faster than one by one."""
         known = self._later
-        pieces = set(chain.from_iterable(t.split(" ") for t in texts))
+        pieces = set(chain.from_iterable(texts))
         stems = {p.rstrip(_MARKS) for p in pieces if p not in known}
         words = [w for w in stems if w.isalpha() and len(w) <= _LONG and w not in known]
         for k in range(0, len(words), 2_000):
             part = words[k:k + 2_000]
-            found = self._tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
-            ids = [_bytes([i for _, i in own]) for _, own in groupby(zip(found.word_ids, found.ids), itemgetter(0))]
-            if len(ids) == len(part):  # one group of tokens for each word
-                known.update(zip(part, ids))
+            # Without character offsets, which nothing here needs. Each word begins at a token with a space.
+            found, = self._tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            begins = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * len(ids)]
+            if len(begins) == len(part) + 1:
+                data = ids.tobytes()
+                known.update(zip(part, (data[a:b] for a, b in pairwise(begins)), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
@@ -98,8 +106,12 @@ class Encoder:
         if len(self._later) + len(self._first) > _MAX_KNOWN:
             self._later.clear()
             self._first.clear()
-        self._learn(texts)
-        return [self._encode_pieces(t) for t in texts]
+        if len(texts) > 1 and sum(map(len, texts)) > _MAX_CHARS:  # in halves, to bound the memory
+            half = len(texts) // 2
+            return self.encode(texts[:half]) + self.encode(texts[half:])
+        pieces = [t.split(" ") for t in texts]
+        self._learn(pieces)
+        return [self._encode_pieces(p) for p in pieces]
 
 
 _encoders: dict[str, Encoder] = {}
