@@ -65,10 +65,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._first = _Pieces(self._encode_whole, "")
         self._later = _Pieces(self._encode_whole, " ", self._first)
-        # Tokens that begin with a space are written with the same first character.
-        mark = self._tokenizer.id_to_token(self._tokenizer.encode(" a", add_special_tokens=False).ids[0])[0]
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._after_space = np.array([(t or "").startswith(mark) for t in tokens])
+        # How the vocabulary marks the edge of a word: by what comes before its first letter, or after its last.
+        before, _, after = self._tokenizer.encode(" a", add_special_tokens=False).tokens[0].partition("a")
+        tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
+        self._ends_word = not before
+        self._edge = np.array([t.startswith(before) if before else t.endswith(after) for t in tokens])
         # A tokenizer that looks across such cuts gets whole texts.
         self._cuts = all(self._encode_pieces(p.split(" ")) == self._encode_whole(p) for p in _PROBES)
 
@@ -90,10 +91,11 @@ class Encoder:
         words = [w for w in stems if w.isalpha() and len(w) <= _LONG and w not in known]
         for k in range(0, len(words), 2_000):
             part = words[k:k + 2_000]
-            # Without character offsets, which nothing here needs. Each word begins at a token with a space.
+            # Without character offsets, which nothing here needs.
             found, = self._tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
-            begins = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * len(ids)]
+            edges = (4 * (np.flatnonzero(self._edge[ids]) + self._ends_word)).tolist()
+            begins = [0, *edges] if self._ends_word else [*edges, 4 * len(ids)]
             if len(begins) == len(part) + 1:
                 data = ids.tobytes()
                 known.update(zip(part, (data[a:b] for a, b in pairwise(begins)), strict=True))
