@@ -80,12 +80,12 @@ def write_micro_batch(batch: DataFrame, paths: FeedPaths) -> None:
     """Append one micro-batch's new source lines to the intake and the quarantine."""
     spark = batch.sparkSession
     classified = classify(first_copies(batch))
-    # The batch ids of one micro-batch: a handful of extract files.
-    ids = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
-    seen = (read_or_empty(spark, paths.intake, INTAKE_SCHEMA).where(F.col("batch_id").isin(ids))
+    # Skips stored files of other batches; the anti join below decides line by line.
+    own_range = F.col("batch_id").between(*map(F.lit, batch.agg(F.min("batch_id"), F.max("batch_id")).first()))
+    seen = (read_or_empty(spark, paths.intake, INTAKE_SCHEMA).where(own_range)
             .select(*LINE_KEY)
             .unionByName(read_or_empty(spark, paths.quarantine, QUARANTINE_SCHEMA)
-                         .where(F.col("batch_id").isin(ids)).select(*LINE_KEY)))
+                         .where(own_range).select(*LINE_KEY)))
     new = classified.join(seen, LINE_KEY, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (good_lines(new).sortWithinPartitions("batch_id", *LINE_KEY)
