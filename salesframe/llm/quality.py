@@ -45,18 +45,18 @@ def _bucket(n_buckets: int, *hashes: Column) -> Column:
     return F.pmod(value, F.lit(n_buckets)).cast("int")
 
 
-def fit_ngram_model(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = 50_000,
-                    buckets: int = BUCKETS, id_col: str = "doc_id", text_col: str = "text") -> NgramModel:
+def fit_ngram_model(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS,
+                    id_col: str = "doc_id", text_col: str = "text") -> NgramModel:
     """Count hashed n-grams over the whole corpus and, beside that, over its trusted documents.
 
-    ``trusted_ids`` names trusted documents in a column ``id_col``. At most
-    ``max_trusted`` of them are used, those with the smallest ids; their list
-    is broadcast, so the texts need no shuffle. The corpus counts cover every
-    document. Only one row per bucket reaches the driver.
+    ``trusted_ids`` names trusted documents in a column ``id_col``; all of them
+    count, once each. Texts are dealt out by id to meet their labels but not
+    sorted, and neither side has to fit into one machine. Only one row per
+    bucket reaches the driver.
     """
-    trusted = (trusted_ids.select(F.col(id_col).alias("_trusted_id")).where("_trusted_id is not null").distinct()
-               .orderBy("_trusted_id").limit(max_trusted))
-    marked = docs.select(id_col, text_col).join(F.broadcast(trusted), F.col(id_col) == F.col("_trusted_id"), "left")
+    trusted = trusted_ids.select(F.col(id_col).alias("_trusted_id")).where("_trusted_id is not null").distinct()
+    marked = docs.select(id_col, text_col).join(
+        trusted.hint("shuffle_hash"), F.col(id_col) == F.col("_trusted_id"), "left")
     hashed = marked.select(F.col("_trusted_id").isNotNull().cast("long").alias("trusted"),
                            _word_hashes(words(whole(F.col(text_col)))).alias("hashes"))
     pairs = hashed.select("trusted", F.explode(F.arrays_zip(

@@ -69,6 +69,12 @@ def test_quality_prefers_what_reads_like_trusted_text(spark):
     assert min(scores[k] for k in range(1, 40, 2)) > 0 > max(scores[k] for k in range(0, 40, 2))
 
 
+def test_every_trusted_document_counts(spark):
+    made = spark.range(60_000).selectExpr("id as doc_id", "if(id < 50000, 'old stone', 'neuer Fluss') as text")
+    model = quality.fit_ngram_model(made, made)  # with all texts trusted, no n-gram speaks for or against trust
+    assert max(map(abs, model.ratios)) < 1e-9
+
+
 def test_repeated_lines_stay_in_the_first_document_only(docs):
     holders = defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))
