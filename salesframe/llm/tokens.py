@@ -2,7 +2,8 @@
 
 Tokenizers that split words first encode a text just as they encode its pieces
 between spaces, each with the space before it. Most pieces are words seen
-before, so only new ones go through the tokenizer.
+before, so only new ones go through the tokenizer. Texts that spell out one of
+the tokenizer's added tokens, such as an end mark, are encoded whole.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from itertools import chain, islice, pairwise
 import numpy as np
 
 _AFTER_WORD = re.compile(r"(.*[^\W\d_])([^\w\s']+)", re.DOTALL)
-_PROBES = ["It's one,  two\n three!? <|endoftext|>, foür%%% 五 6 7! \r\n x", " a, b \t c d\n", "A 12 3.4 'll we'll x.\ny"]
+_PROBES = ["It's one, two\n three!? foür%%% 五 6 7! x", "one,  two \r\n x", " a, b \t c d\n", "A 12 3.4 'll we'll x.\ny"]
 _MARKS = ".,;:!?%&#$*\n"
 _MAX_KNOWN, _LONG, _MAX_CHARS = 1_500_000, 64, 8_000_000
 
@@ -70,8 +71,11 @@ class Encoder:
         tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self._ends_word = not before
         self._edge = np.array([t.startswith(before) if before else t.endswith(after) for t in tokens])
-        # A tokenizer that looks across such cuts gets whole texts.
-        self._cuts = all(self._encode_pieces(p.split(" ")) == self._encode_whole(p) for p in _PROBES)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [t.content for t in added]
+        # A tokenizer that looks across such cuts, or for added tokens in normalized text, gets whole texts.
+        self._cuts = not (self._tokenizer.normalizer and any(t.normalized for t in added)) and all(
+            self._encode_pieces(p.split(" ")) == self._encode_whole(p) for p in _PROBES)
 
     def _encode_whole(self, text: str) -> bytes:
         return _bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -111,9 +115,9 @@ class Encoder:
         if len(texts) > 1 and sum(map(len, texts)) > _MAX_CHARS:  # in halves, to bound the memory
             half = len(texts) // 2
             return self.encode(texts[:half]) + self.encode(texts[half:])
-        pieces = [t.split(" ") for t in texts]
-        self._learn(pieces)
-        return [self._encode_pieces(p) for p in pieces]
+        pieces = [None if any(a in t for a in self._added) else t.split(" ") for t in texts]
+        self._learn([p for p in pieces if p])
+        return [self._encode_pieces(p) if p else self._encode_whole(t) for t, p in zip(texts, pieces, strict=True)]
 
 
 _encoders: dict[str, Encoder] = {}

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from salesframe.llm import chat, decontamination, line_dedup, packing, personal_data, quality, simhash, token_counts
 from salesframe.llm import toxicity, url_filter
-from salesframe.llm.tokens import read_tokenizer
+from salesframe.llm.tokens import Encoder, read_tokenizer
 
 VOCABULARY = "the of and river stone Über café walks 12 bright, under. door!! ### a".split(" ")
 # Made-up texts: missing, blank, one word, repeats, all kinds of white space, very long.
@@ -137,6 +137,19 @@ def test_token_counts_equal_the_tokenizers_and_are_cached(docs, tmp_path):
         assert docs.sparkSession.read.parquet(cache).count() == len({t or "" for t in texts()})
 
 
+def assert_encoded_as_whole(made):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        content = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        tokenizer = Tokenizer.from_str(content)
+        for text, ids in zip(made, Encoder(content).encode(made), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_added_tokens_in_a_text_stay_whole():
+    # Made-up texts that spell out marks of the tokenizers.
+    assert_encoded_as_whole(["hello <|endoftext|> world", "a<|endoftext|>", "<|startoftext|> b", "x <|startoftext|>, y"])
+
+
 def test_near_duplicates_equal_comparing_all_pairs(docs):
     def fingerprint(text):
         own = words(lower(text))
