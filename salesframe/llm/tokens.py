@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+import unicodedata
 from array import array
 from itertools import chain, islice, pairwise
 
@@ -45,7 +46,8 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes | None:
         if self.before and (not piece or piece[0].isspace()):
             return None  # white space next to the cut: the whole text must decide
-        if cut := _AFTER_WORD.fullmatch(piece):
+        cut = _AFTER_WORD.fullmatch(piece)
+        if cut and not unicodedata.category(cut[2][0]).startswith("M"):  # a combining mark belongs to its letter
             ids = self[cut[1]] + self.tails[cut[2]]
         else:
             ids = self.encode(self.before + piece)

@@ -150,6 +150,10 @@ def test_added_tokens_in_a_text_stay_whole():
     assert_encoded_as_whole(["hello <|endoftext|> world", "a<|endoftext|>", "<|startoftext|> b", "x <|startoftext|>, y"])
 
 
+def test_combining_marks_stay_with_their_letters():
+    assert_encoded_as_whole(["cafe\u0301", "the cafe\u0301 opens", "cafe\u0301, cafe\u0301! n\u0303", "a \u0301b =\u0338"])
+
+
 def test_near_duplicates_equal_comparing_all_pairs(docs):
     def fingerprint(text):
         own = words(lower(text))
