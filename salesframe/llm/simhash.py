@@ -2,7 +2,7 @@
 
 Texts with equal fingerprints collapse first, so groups of copies cost nothing
 further. Two fingerprints that differ in at most four of 64 bits agree on two
-of any six blocks of bits; each pair of blocks is one shared bit pattern that
+of any six blocks of bits, and so on for other limits; each pair of blocks is one shared bit pattern that
 roots an index of the fingerprints having it, and the indexes are spread over
 the cluster. Inside an index fingerprints are sorted by Gray rank, which puts
 those with a common prefix side by side: each level adds eight bits, and a node
@@ -28,7 +28,6 @@ from salesframe.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 _LOWER = bytes(b | 0x20 if 65 <= b <= 90 else b for b in range(256))
-_EDGES = (0, 11, 22, 33, 44, 54, 64)  # of the six blocks of bits
 _LEVELS = (8, 16, 24, 32, 40, 48, 56, 64)
 _MAX_PAIRS, _MAX_ROWS = 2_000_000, 1_000_000
 
@@ -65,11 +64,15 @@ def _gray_rank(codes: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _root_keys(fingerprint: Column) -> Column:
-    """Which indexes a fingerprint belongs to: one for each pair of blocks, named by their bits."""
-    keys = []
-    for number, pair in enumerate(combinations(range(len(_EDGES) - 1), 2)):
-        mask = sum((1 << _EDGES[b + 1]) - (1 << _EDGES[b]) for b in pair)
+def _root_keys(fingerprint: Column, max_bits: int) -> Column:
+    """Which indexes a fingerprint belongs to: one for each pair of blocks, named by their bits.
+
+    With two blocks more than bits may differ, two blocks are always equal.
+    """
+    keys, blocks = [], max_bits + 2
+    edges = [k * (64 // blocks) + min(k, 64 % blocks) for k in range(blocks + 1)]
+    for number, pair in enumerate(combinations(range(blocks), 2)):
+        mask = sum((1 << edges[b + 1]) - (1 << edges[b]) for b in pair)
         mask = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.xxhash64(F.lit(number), fingerprint.bitwiseAND(F.lit(mask).cast("long"))))
     return F.array(*keys)
@@ -148,7 +151,7 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         if len(roots):
             yield found(len(roots))
 
-    rooted = distinct.select(F.explode(_root_keys(F.col("fingerprint"))).alias("root"), "fingerprint")
+    rooted = distinct.select(F.explode(_root_keys(F.col("fingerprint"), max_bits)).alias("root"), "fingerprint")
     return (rooted.repartition("root").sortWithinPartitions("root")
             .mapInArrow(link, "a bigint, b bigint").distinct())
 

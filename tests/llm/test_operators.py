@@ -172,6 +172,11 @@ def test_near_duplicates_equal_comparing_all_pairs(docs):
     assert [found[k]["component_id"] for k in range(len(prints))] == group
 
 
+def test_near_links_hold_for_any_number_of_bits(spark):
+    apart = spark.createDataFrame([(0,), (0x0101010101010101,)], "fingerprint long")  # eight bits, spread out
+    assert [simhash.near_links(apart, bits).count() for bits in (0, 7, 8)] == [0, 0, 1]
+
+
 def test_near_links_connect_long_chains(spark):
     codes = [0]
     for k in range(40):  # each four bits from the last
