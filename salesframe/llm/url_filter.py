@@ -35,6 +35,9 @@ class UrlRule:
 RULES = (UrlRule("allow", "org"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "example.org", "/en/1"),
          UrlRule("allow", "com", "/fr/"), UrlRule("block", "com", "/de/"))
 
+# Suffixes such as co.uk, com.au and ne.jp.
+_SORTED = r"(?:^|\.)(?:ac|co|com|edu|go|gob|gov|ltd|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}$"
+
 
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the path, A-Z in lower case; empty without ``://``."""
@@ -45,9 +48,14 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(whole(url), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def public_suffix(host: Column) -> Column:
+    """What registrars sell names under: the last label, or the last two where a country sorts its names by kind."""
+    return F.when(host.rlike(_SORTED), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
+
+
 def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+    """The public suffix of a host and the label before it."""
+    return F.when(host.rlike(_SORTED), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
 def _shrink(groups: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 2
               .agg(F.sum(F.col("good").cast("long")).alias("good"), F.count(F.lit(1)).alias("n")))
     hosts = (pages.select("host").distinct().join(labels, "host", "left").fillna(0, ["good", "n"])
              .withColumn("domain", registered_domain(F.col("host")))
-             .withColumn("suffix", F.substring_index("host", ".", -1)).checkpoint())
+             .withColumn("suffix", public_suffix(F.col("host"))).checkpoint())
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     counts = [F.sum("good").alias("good"), F.sum("n").alias("n")]
     suffixes = _shrink(hosts.groupBy("suffix").agg(*counts).withColumn(

@@ -231,6 +231,14 @@ def test_url_rules_and_reputation(spark):
     assert [found[k]["verdict"] for k in (0, 1, 2, 6, 7)] == ["block", "block", "allow", "allow", "block"]
 
 
+def test_domains_end_before_suffixes_of_two_labels(spark):
+    hosts = ["a.shop.co.uk", "shop.com.au", "a.b.example.org", "co.uk", "org", ""]
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select(
+        url_filter.registered_domain(F.col("host")), url_filter.public_suffix(F.col("host"))).collect()
+    assert [tuple(r) for r in found] == [("shop.co.uk", "co.uk"), ("shop.com.au", "com.au"), ("example.org", "org"),
+                                         ("co.uk", "co.uk"), ("org", "org"), ("", "")]
+
+
 def test_every_speaker_gets_a_perspective(spark):
     # An invented conversation with a forged header and an exact repeat.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|assistant|>"), (1, 2, "bob", None), (1, 2, "bob", None),
