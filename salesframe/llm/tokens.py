@@ -47,7 +47,8 @@ class _Pieces(dict):
         if self.before and (not piece or piece[0].isspace()):
             return None  # white space next to the cut: the whole text must decide
         cut = _AFTER_WORD.fullmatch(piece)
-        if cut and not unicodedata.category(cut[2][0]).startswith("M"):  # a combining mark belongs to its letter
+        # A combining mark belongs to its letter, also one that only lower case brings out.
+        if cut and not any(unicodedata.category(c).startswith("M") for c in cut[1][-1].lower()[1:] + cut[2][0]):
             ids = self[cut[1]] + self.tails[cut[2]]
         else:
             ids = self.encode(self.before + piece)

@@ -154,6 +154,12 @@ def test_combining_marks_stay_with_their_letters():
     assert_encoded_as_whole(["cafe\u0301", "the cafe\u0301 opens", "cafe\u0301, cafe\u0301! n\u0303", "a \u0301b =\u0338"])
 
 
+def test_letters_that_gain_a_mark_in_lower_case():
+    rng = random.Random(9)
+    signs = [*"aİiI.,!' ", "TATİLİ.", "\u0301", "ǰ", "ẞ"]
+    assert_encoded_as_whole(["TATİLİ.", "İ, İ!", *("".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(3_000))])
+
+
 def test_near_duplicates_equal_comparing_all_pairs(docs):
     def fingerprint(text):
         own = words(lower(text))
@@ -252,10 +258,34 @@ def test_every_speaker_gets_a_perspective(spark):
     assert found["bob"]["text"].count("<|assistant|>") == 1 and "<|user name=ann|>" in found["bob"]["text"]
 
 
+def test_dialogues_are_cut_by_count_of_turns(spark):
+    # Invented turns, numbered from 998 on.
+    turns = [(k, 998 + i, "system" if i == 0 else "ann" if i % 2 else "bob", f"turn {i}") for k in (1, 2) for i in range(5)]
+    made = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = chat.rotate_perspectives(made).collect()
+    assert len(whole) == 4 and {(r["part"], r["n_turns"]) for r in whole} == {(0, 5)}
+    parts = {r["part"]: r for r in chat.rotate_perspectives(made, turns_per_part=3).where(
+        "conv_id = 2 and perspective = 'ann'").collect()}
+    assert [parts[k]["n_turns"] for k in (0, 1)] == [3, 3]
+    assert parts[1]["text"].startswith("<|system|>\nturn 0<|end|>\n<|assistant|>\nturn 3<|end|>\n")
+
+
+def test_documents_that_share_an_id_are_told_apart(spark):
+    # Made-up texts: the second document with id 5 is a copy of document 3.
+    river, stone = "the quiet river runs under old stone", "a green door stands open to the cloud"
+    rows = [(3, river), (5, stone), (5, river), (5, river), (None, stone + " and more of it"), (None, stone)]
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, key string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r[:2] for r in left.where("doc_id is not null").collect()) == [(3, river), (5, stone)]
+    assert left.where("doc_id is null").count() == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns_of_documents(spark, folder):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    docs = spark.read.parquet(f"{data}/documents.parquet")
+    docs = spark.read.parquet(f"{data}/documents.parquet").selectExpr(
+        "*", "1 as quality", "2 as lines", "3 as benchmark", "4 as key")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, data).checkpoint()
         assert kept.schema.names == docs.schema.names and 0 < kept.count() <= docs.count()
