@@ -21,29 +21,45 @@ from salesframe.session import work_dir
 from salesframe.sources.tables import read_table
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, or something longer if the documents have such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules; those without a text don't."""
     model = fit_ngram_model(docs, trusted_documents(spark, data_dir))
-    return judge_quality(docs, model).where("quality.kept").drop("quality")
+    verdict = unused_name(docs, "quality")
+    return judge_quality(docs, model, into=verdict).where(F.col(f"{verdict}.kept")).drop(verdict)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, each without the lines that an earlier one has, and n_chars to match."""
-    kept = drop_repeated_lines(docs)
-    return kept.withColumn("text", F.col("lines.kept")).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop("lines")
+    lines = unused_name(docs, "lines")
+    kept = drop_repeated_lines(docs, into=lines)
+    return kept.withColumn("text", F.col(f"{lines}.kept")).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop(lines)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group, once; documents without an id all stay."""
-    later = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns).distinct()
+    """One document of each group, once: that with the smallest id, or with any if none has an id.
+
+    Documents may share an id; what else they hold tells them apart.
+    """
+    key = unused_name(docs, "key")
+    own = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(*docs.columns)).alias(key)
+    later = near_duplicates(docs.select(own, "text"), id_col=key).where(F.col(key) != F.col("component_id")).select(key)
+    return docs.select("*", own).join(later, key, "left_anti").select(*docs.columns).distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a test string of the benchmark."""
-    found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where("benchmark.n_hit = 0").drop("benchmark")
+    items = unused_name(docs, "benchmark")
+    found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"), into=items)
+    return found.where(F.col(f"{items}.n_hit") == 0).drop(items)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
