@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -80,7 +81,7 @@ class PieceEncoder:
         for text, i in self.ids.items():
             self.shorter[i] = next((self.ids[text[:k]] for k in range(len(text) - 1, 0, -1) if text[:k] in self.ids), -1)
         self.lengths = [len(t) for t in self.texts]
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, dict[int, bool]] = defaultdict(dict)
         self.known = _Known(self._encode_part)
         self.parts = self._part_pattern()
         self.plain = all(self.model.normalize(t) == self._marked(t) for t in _PROBES)
@@ -117,24 +118,23 @@ class PieceEncoder:
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two neighbours, or the first piece of a text (with -1 before it), come out of merging as they are."""
         pair = [self.texts[i] for i in (left, right) if i >= 0]
-        found = self.fits[left, right] = self.merged("".join(pair)) == pair
+        found = self.fits[left][right] = self.merged("".join(pair)) == pair
         return found
 
     def _walk(self, text: str) -> list[int]:
         """The pieces of a text whose characters all have one."""
         lengths, shorter, fits = self.lengths, self.shorter, self.fits
-        longest = [0] * len(text)
-        for last, i in self.search.iter(text):  # longer pieces from the same place come later
-            longest[last + 1 - lengths[i]] = i
+        # Longer pieces from the same place come later, and stay.
+        longest = {last + 1 - lengths[i]: i for last, i in self.search.iter(text)}
         failed = bytearray(len(text) // 8 + 1)  # one bit for each place
         pieces, at, before = [], 0, -1
         while at < len(text):
-            piece = longest[at]
+            piece, beside = longest[at], fits[before]
             while piece >= 0:
-                end = at + lengths[piece]
-                if not failed[end >> 3] >> (end & 7) & 1:
-                    apart = fits.get((before, piece))
-                    if apart or apart is None and self._stay_apart(before, piece):
+                apart = beside.get(piece)
+                if apart or apart is None and self._stay_apart(before, piece):
+                    end = at + lengths[piece]
+                    if not failed[end >> 3] >> (end & 7) & 1:
                         break
                 piece = shorter[piece]
             if piece >= 0:
@@ -157,9 +157,8 @@ class PieceEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit numbers of this machine."""
         text = self._marked(text) if self.plain else self.model.normalize(text)
-        if len(self.known) + len(self.fits) > _MAX_KNOWN:
+        if len(self.known) > _MAX_KNOWN:
             self.known.clear()
-            self.fits.clear()
         return b"".join(map(self.known.__getitem__, self.parts.findall(text)))
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
