@@ -171,13 +171,17 @@ def normal_form(value) -> F.Column:
     return F.regexp_replace(F.regexp_replace(lowered, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
 
 
+def label_values(fact: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
+    """(column_name, value, lines) for every value of the label columns."""
+    cells = _melt(fact, columns).where(F.col("value").isNotNull())
+    return cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def text_variant_groups(fact: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
     """Label values that differ only in case or spacing, grouped by their normal form."""
-    cells = _melt(fact, columns).where(F.col("value").isNotNull())
-    values = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    groups = values.groupBy("column_name", normal_form(F.col("value")).alias("normal_form")).agg(
+    groups = label_values(fact, columns).groupBy("column_name", normal_form(F.col("value")).alias("normal_form")).agg(
         F.array_sort(F.collect_list("value")).alias("variants"),
-        F.sum("_n").alias("lines"))
+        F.sum("lines").alias("lines"))
     return groups.where(F.size("variants") > 1)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,17 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
+def store_lookup(df: DataFrame, folder: str) -> DataFrame:
+    """Keep a table that others are joined to in a new folder under ``folder``, and read it back.
+
+    Spark then knows its size beforehand: a small one is sent to every task, and
+    what it is joined to stays where it is; a large one is joined by a shuffle.
+    """
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_job(fn: Callable[..., DataFrame], *tables: str) -> Callable[[SparkSession, str], DataFrame]:
     """Wrap a DataFrame function as a job of (spark, data_dir).
 
