@@ -6,10 +6,9 @@ value is in its list. Instead of pairing every view with every line, each
 view is exploded into the value combinations it accepts, with a wildcard for
 an unfiltered field, and each line emits one key per filter pattern (which of
 the three fields are filtered). A hash join on those keys then matches every
-line with exactly the views it passes. The views side is a small table of
-saved selections: its keys are counted first and broadcast when they are
-at most ``MAX_BROADCAST_KEYS``, so the lines side is not shuffled for the
-join; beyond that the join is left to a shuffle join.
+line with exactly the views it passes. Jobs first sum up the lines per cell (a
+year, region and category), so views only ever meet cells; orders, which may lie
+in several cells, are counted per set of cells (``orders_by_cells``).
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = ["year", "region", "category"]
-# Largest number of exploded view keys that is broadcast to every task.
-MAX_BROADCAST_KEYS = 1_000_000
 _LISTS = {"year": "years", "region": "regions", "category": "categories"}
 
 
@@ -100,11 +97,21 @@ def match_views(lines: DataFrame, views: DataFrame, fields: list[str] = FIELDS)
     vk = view_keys(views, fields)
     lk = line_keys(lines, fields)
     cond = [lk[k].eqNullSafe(vk[k]) for k in keys]
-    small = vk.count() <= MAX_BROADCAST_KEYS
-    joined = lk.join(F.broadcast(vk) if small else vk, cond)
+    joined = lk.join(vk, cond)
     return joined.drop(*[vk[k] for k in keys]).drop(*keys)
 
 
+def orders_by_cells(lines: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
+    """(cells, orders): how many orders have lines in exactly this set of cells.
+
+    Lines without an order id count as one order. A cell is a struct of
+    ``fields``; there are few of them, so a set stays small however long the
+    order, and far fewer sets than orders.
+    """
+    sets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set(F.struct(*fields))).alias("cells"))
+    return sets.groupBy("cells").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def drop_filter(views: DataFrame, field: str) -> DataFrame:
     """The same views with one field left unfiltered."""
     return views.withColumn(_LISTS[field], F.lit(None).cast(views.schema[_LISTS[field]].dataType))

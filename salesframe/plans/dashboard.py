@@ -15,7 +15,7 @@ from salesframe.functions.dates import month_name, month_of, year_of
 from salesframe.functions.money import null_aware_difference, safe_divide
 from salesframe.operators.aggregates import pivot_to_map
 from salesframe.operators.ranking import rank_per_group, top_n_with_ties
-from salesframe.operators.slicing import drop_filter, match_views
+from salesframe.operators.slicing import FIELDS, drop_filter, match_views, orders_by_cells
 from salesframe.schema import BASE_YEAR, COMPARE_YEAR
 from salesframe.sources.tables import table_job
 
@@ -185,22 +185,23 @@ def kpi_by_view(fact: DataFrame, views: DataFrame) -> DataFrame:
     region and category filters only, so the year selection does not hide
     its base year. Every view keeps its row, even when nothing matches.
     """
-    lines = _slicer_lines(fact)
-    # Pre-aggregate to one row per (year, region, category, order): sums are
-    # additive, and the distinct order count survives the grain.
-    grain = lines.groupBy("year", "region", "category", "order_id").agg(
-        F.sum("sale_price").alias("s"), F.sum("profit").alias("p"))
-    matched = match_views(grain, views)
-    figures = matched.groupBy("view_id").agg(
-        F.sum("s").cast(SALES_TYPE).alias("total_sales"), F.sum("p").cast(SALES_TYPE).alias("total_profit"),
-        M.distinct_count_null_once(F.col("order_id")).alias("total_orders"))
-    year_grain = lines.groupBy("year", "region", "category").agg(
-        M.sales_in_year(BASE_YEAR).alias("s22"), M.sales_in_year(COMPARE_YEAR).alias("s23"))
-    growth = (match_views(year_grain, drop_filter(views, "year"))
+    lines, cell = _slicer_lines(fact), F.struct(*FIELDS).alias("cell")
+    cells = lines.groupBy(*FIELDS).agg(
+        F.sum("sale_price").alias("s"), F.sum("profit").alias("p"),
+        M.sales_in_year(BASE_YEAR).alias("s22"), M.sales_in_year(COMPARE_YEAR).alias("s23")).checkpoint()
+    seen = match_views(cells, views).select("view_id", "s", "p", cell)
+    figures = seen.groupBy("view_id").agg(
+        F.sum("s").cast(SALES_TYPE).alias("total_sales"), F.sum("p").cast(SALES_TYPE).alias("total_profit"))
+    # A set of cells counts once for a view, however many of its cells the view shows.
+    sets = orders_by_cells(lines).withColumn("cell", F.explode("cells"))
+    orders = (seen.join(sets, "cell").select("view_id", "cells", "orders").distinct()
+              .groupBy("view_id").agg(F.sum("orders").alias("total_orders")))
+    growth = (match_views(cells, drop_filter(views, "year"))
               .groupBy("view_id")
               .agg(M.growth_ratio(F.sum("s23").cast(SALES_TYPE), F.sum("s22").cast(SALES_TYPE)).alias("yoy_growth")))
     return (views.select("view_id")
                  .join(figures, "view_id", "left")
+                 .join(orders, "view_id", "left")
                  .join(growth, "view_id", "left")
                  .select("view_id", "total_sales", "total_profit",
                          safe_divide(F.col("total_profit"), F.col("total_sales")).alias("profit_margin"),

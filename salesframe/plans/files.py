@@ -85,6 +85,13 @@ def classify_file_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, missing
 
 
+def file_reasons(lines: DataFrame, missing: DataFrame) -> DataFrame:
+    """(file_id, reason) of every rejected file, from both results of ``classify_file_lines``."""
+    return (lines.where(F.col("file_reason").isNotNull())
+                 .groupBy("file_id").agg(F.first("file_reason").alias("reason"))
+                 .unionByName(missing.withColumnRenamed("file_reason", "reason")))
+
+
 def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
     """Load every not-yet-seen landed file into ``paths.target``; returns counts.
 
@@ -113,10 +120,7 @@ def ingest_csv_files(files: DataFrame, paths: IngestPaths) -> dict:
 
     accepted = lines.where(F.col("file_reason").isNull()).select("file_id", *FACT_COLUMNS)
     accepted.write.mode("append").parquet(paths.target)
-    rejects = (lines.where(F.col("file_reason").isNotNull())
-                    .groupBy("file_id").agg(F.first("file_reason").alias("reason"))
-                    .unionByName(missing.withColumnRenamed("file_reason", "reason"))
-                    .withColumn("rejected_at", now))
+    rejects = file_reasons(lines, missing).withColumn("rejected_at", now)
     rejects.write.mode("append").parquet(paths.rejects)
     counts = (lines.where(F.col("file_reason").isNull()).groupBy("file_id")
                    .agg(F.count(F.lit(1)).alias("rows_written")))

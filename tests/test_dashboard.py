@@ -66,10 +66,9 @@ def test_view_datasets(spark, data_dir, name, fn, sql):
     check_against_sql(fn(fact, views), data_dir, sql)
 
 
-def test_view_datasets_without_broadcast(spark, data_dir, monkeypatch):
-    """Past the broadcast limit the view keys are shuffle-joined, with the same result."""
+def test_view_datasets_without_broadcast(spark, data_dir):
+    """View keys too large to be sent to every task are shuffle-joined, with the same result."""
     from salesframe.operators import slicing
-    monkeypatch.setattr(slicing, "MAX_BROADCAST_KEYS", 0)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
