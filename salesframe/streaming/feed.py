@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from salesframe.functions.cells import failing_columns, null_if_token, parse_cell
 from salesframe.functions.money import derived_amounts
 from salesframe.schema import FACT_COLUMNS, RAW_COLUMNS
+from salesframe.session import work_dir
+from salesframe.sources.tables import store_lookup
 
 LINE_KEY = ["file_name", "row_in_file"]
 FEED_META = ["feed_offset", "batch_id", "file_name", "row_in_file", "extracted_at", "received_at"]
@@ -111,18 +113,11 @@ def upsert_orders(fact: DataFrame, good: DataFrame) -> DataFrame:
     are kept as stored, repeats included; then the latest version of every
     order on the feed; then every good feed line without an order id.
     """
-    fed_orders = good.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    kept = fact.join(fed_orders, "order_id", "left_anti").select(*FACT_COLUMNS)
-    return kept.unionByName(counted_lines(good).select(*FACT_COLUMNS))
-
-
-def monthly_from_lines(lines: DataFrame) -> DataFrame:
-    """Lines, sales and profit per order year and month."""
-    d = F.col("order_date")
-    return lines.groupBy(F.year(d).alias("order_year"), F.month(d).alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sale_price").alias("total_sales"),
-        F.sum("profit").alias("total_profit"))
+    spark, has_id = fact.sparkSession, F.col("order_id").isNotNull()
+    fed_orders = store_lookup(good.where(has_id).select("order_id").distinct(), work_dir(spark, "fed_orders"))
+    # Lines without an order id match nothing, so they stay out of the join.
+    kept = fact.where(has_id).join(fed_orders, "order_id", "left_anti").unionByName(fact.where(~has_id))
+    return kept.select(*FACT_COLUMNS).unionByName(counted_lines(good).select(*FACT_COLUMNS))
 
 
 def late_lines(good: DataFrame, days: int = 30) -> DataFrame:

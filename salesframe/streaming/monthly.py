@@ -1,162 +1,75 @@
 """Running sales and profit per order month over the feed, latest versions only.
 
 A second stream reads the intake table, where every source line appears
-exactly once. A stateful operator keyed by order id keeps the current
-version of each order (extraction time and batch) with that version's
-totals per order month, and emits signed changes per month: when a newer
-version arrives, the old version's totals are withdrawn and the new lines
-added; an older version arriving late is ignored; further lines of the
-current version are added. Lines without an order id are added as they
-come. Nothing is dropped for lateness.
-
-The operator reads an order's rows chunk by chunk and keeps only per-version,
-per-month totals, so memory stays small even for an order with very many
-lines. The changes go to Structured Streaming's file sink, whose metadata
-log lists only committed files: a replayed micro-batch neither duplicates
-nor removes anything, and the state store replays it to the same changes.
-The monthly result is the sum of all committed changes.
+exactly once. Each micro-batch is summed up per order, version and month before it
+is stored, so what is kept grows with orders, not lines, and nothing runs in
+Python. Which version of an order counts is decided when the totals are read: the
+latest, whatever order the versions arrived in. Lines without an order id always
+count. Nothing is dropped for lateness.
+
+A micro-batch that is replayed after a failure is stored once more under its own
+number; readers take one copy of each.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesframe.sources.tables import read_or_empty
+from salesframe.streaming.feed import version_key
 from salesframe.streaming.intake import INTAKE_SCHEMA
 
-CHANGE_SCHEMA = T.StructType([
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()),
     T.StructField("order_year", T.IntegerType()),
     T.StructField("order_month", T.IntegerType()),
-    T.StructField("d_lines", T.LongType()),
-    T.StructField("d_sales", T.DecimalType(20, 2)),
-    T.StructField("d_sales_n", T.LongType()),
-    T.StructField("d_profit", T.DecimalType(20, 2)),
-    T.StructField("d_profit_n", T.LongType()),
-])
-_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
-STATE_SCHEMA = T.StructType([
-    T.StructField("version_micros", T.LongType()),
-    T.StructField("version_batch", T.LongType()),
-    T.StructField("lines", T.StringType()),
+    T.StructField("extracted_at", T.TimestampType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("total_sales", T.DecimalType(20, 2)),
+    T.StructField("total_profit", T.DecimalType(20, 2)),
+    T.StructField("micro_batch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
-def _month_of(d) -> str:
-    if d is None or d is pd.NaT or (isinstance(d, float) and d != d):
-        return ""
-    return f"{int(d.year)}-{int(d.month)}"
-
-
-def _is_missing(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v)
-
-
-def _new_totals() -> list:
-    return [0, Decimal(0), 0, Decimal(0), 0]
-
-
-def _add_line(totals: list, sale, profit) -> None:
-    totals[0] += 1
-    if not _is_missing(sale):
-        totals[1] += Decimal(sale)
-        totals[2] += 1
-    if not _is_missing(profit):
-        totals[3] += Decimal(profit)
-        totals[4] += 1
+def version_totals(good: DataFrame) -> DataFrame:
+    """Lines, sales and profit of each order's versions per order month; lines without an order id are one order."""
+    date, known = F.col("order_date"), F.col("order_id").isNotNull()
+    return good.groupBy("order_id", F.when(known, F.col("batch_id")).alias("batch_id"),
+                        F.year(date).alias("order_year"), F.month(date).alias("order_month")).agg(
+        F.max("extracted_at").alias("extracted_at"), F.count(F.lit(1)).alias("lines"),
+        F.sum("sale_price").alias("total_sales"), F.sum("profit").alias("total_profit"))
 
 
-def _merge(changes: dict, months: dict, sign: int) -> None:
-    for month, t in months.items():
-        c = changes.setdefault(month, _new_totals())
-        c[0] += sign * t[0]
-        c[1] += sign * Decimal(t[1])
-        c[2] += sign * t[2]
-        c[3] += sign * Decimal(t[3])
-        c[4] += sign * t[4]
-
-
-def _track_order(key, batches, state):
-    """Keep one order's current version and its monthly totals; emit signed changes."""
-    if state.exists:
-        micros, batch, months_json = state.get
-        current = (micros, batch)
-        months = json.loads(months_json)
-    else:
-        current, months = None, {}
-    incoming: dict = {}
-    for pdf in batches:
-        stamps = pdf["extracted_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-        for micros, batch, day, sale, profit in zip(
-                stamps, pdf["batch_id"].tolist(), pdf["order_date"].tolist(),
-                pdf["sale_price"].tolist(), pdf["profit"].tolist()):
-            version = incoming.setdefault((int(micros), int(batch)), {})
-            _add_line(version.setdefault(_month_of(day), _new_totals()), sale, profit)
-    changes: dict = {}
-    for version in sorted(incoming):
-        if current is not None and version < current:
-            continue
-        if current is None or version > current:
-            _merge(changes, months, -1)
-            months, current = {}, version
-        for month, t in incoming[version].items():
-            stored = months.setdefault(month, [0, "0", 0, "0", 0])
-            stored[0] += t[0]
-            stored[1] = str(Decimal(stored[1]) + t[1])
-            stored[2] += t[2]
-            stored[3] = str(Decimal(stored[3]) + t[3])
-            stored[4] += t[4]
-        _merge(changes, incoming[version], +1)
-    state.update((current[0], current[1], json.dumps(months)))
-    records = []
-    for month, c in changes.items():
-        year, mon = (int(x) for x in month.split("-")) if month else (None, None)
-        records.append((year, mon, c[0], c[1], c[2], c[3], c[4]))
-    yield pd.DataFrame(records, columns=_CHANGE_COLUMNS, dtype=object)
-
-
-def monthly_changes(intake_stream: DataFrame) -> DataFrame:
-    """Signed per-month changes from a stream of good intake lines."""
-    keyed = intake_stream.where(F.col("order_id").isNotNull()).select(
-        "order_id", "batch_id", "row_in_file", "extracted_at", "order_date", "sale_price", "profit")
-    tracked = keyed.groupBy("order_id").applyInPandasWithState(
-        _track_order, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    d = F.col("order_date")
-    loose = intake_stream.where(F.col("order_id").isNull()).select(
-        F.year(d).alias("order_year"), F.month(d).alias("order_month"),
-        F.lit(1).cast("bigint").alias("d_lines"),
-        F.coalesce(F.col("sale_price"), F.lit(0)).cast("decimal(20,2)").alias("d_sales"),
-        F.col("sale_price").isNotNull().cast("bigint").alias("d_sales_n"),
-        F.coalesce(F.col("profit"), F.lit(0)).cast("decimal(20,2)").alias("d_profit"),
-        F.col("profit").isNotNull().cast("bigint").alias("d_profit_n"))
-    return tracked.unionByName(loose)
-
-
-def start_monthly_sales(spark: SparkSession, intake_path: str, changes_path: str, checkpoint: str,
+def start_monthly_sales(spark: SparkSession, intake_path: str, totals_path: str, checkpoint: str,
                         available_now: bool = True):
-    """Start the running monthly totals over the intake table; returns the StreamingQuery."""
+    """Start the running totals over the intake table; returns the StreamingQuery."""
+    def store(batch: DataFrame, number: int) -> None:
+        (version_totals(batch).withColumns({"micro_batch": F.lit(number).cast("bigint"), "attempt": F.lit(uuid.uuid4().hex)})
+         .write.mode("append").parquet(totals_path))
+
     stream = spark.readStream.schema(INTAKE_SCHEMA).parquet(intake_path)
-    writer = (monthly_changes(stream).writeStream.format("parquet").outputMode("append")
-              .option("path", changes_path).option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_monthly_sales(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Current monthly totals: the sum of all committed changes; emptied months drop out."""
-    changes = read_or_empty(spark, changes_path, CHANGE_SCHEMA)
-    total = changes.groupBy("order_year", "order_month").agg(
-        F.sum("d_lines").alias("lines"),
-        F.sum("d_sales").alias("s"), F.sum("d_sales_n").alias("sn"),
-        F.sum("d_profit").alias("p"), F.sum("d_profit_n").alias("pn"))
-    return total.where(F.col("lines") > 0).select(
-        "order_year", "order_month", "lines",
-        F.when(F.col("sn") > 0, F.col("s")).cast("decimal(20,2)").alias("total_sales"),
-        F.when(F.col("pn") > 0, F.col("p")).cast("decimal(20,2)").alias("total_profit"))
+def read_monthly_sales(spark: SparkSession, totals_path: str) -> DataFrame:
+    """Current totals per order month, from the latest version of every order."""
+    stored = read_or_empty(spark, totals_path, TOTALS_SCHEMA)
+    one_each = stored.groupBy("micro_batch").agg(F.max("attempt").alias("attempt"))
+    totals = stored.join(one_each, ["micro_batch", "attempt"], "left_semi")
+    keyed = totals.where(F.col("order_id").isNotNull())
+    # A version may arrive in several micro-batches; its batch id is what holds it together.
+    latest = F.max(version_key()).over(Window.partitionBy("order_id"))["batch_id"]
+    counted = keyed.withColumn("latest", latest).where("batch_id = latest").drop("latest").union(
+        totals.where(F.col("order_id").isNull()))
+    return counted.groupBy("order_year", "order_month").agg(
+        F.sum("lines").alias("lines"), F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"),
+        F.sum("total_profit").cast("decimal(20,2)").alias("total_profit"))

@@ -22,8 +22,6 @@ def duck(data_dir: str):
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, Decimal):
-        return float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
@@ -36,11 +34,12 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float)) else f"{v:024.6f}")
+    return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float, Decimal)) else f"{v:024.6f}")
                  for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):
+    """Whether two values are equal; only doubles may differ a little, money and counts may not."""
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
