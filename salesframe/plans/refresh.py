@@ -3,8 +3,8 @@
 ``run_analysis_report`` runs the nine analyses against the loaded table and
 saves every result set. ``refresh_dashboard`` builds every dashboard dataset
 and calculated table from one read of the loaded table: the columns the
-dashboard uses are read from Parquet once and kept on the executors
-(memory, spilling to disk) for the length of the refresh.
+dashboard uses are copied once into the shared folder, from where each dataset
+reads only its own. The copy survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from salesframe.plans.analyses import ANALYSES
 from salesframe.plans.dashboard import DATASETS, kpi_by_view, sliced_monthly_trend
 from salesframe.session import data_key, work_dir
-from salesframe.sources.tables import read_table
+from salesframe.sources.tables import read_table, store_lookup
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("result", T.StringType()),
                                T.StructField("path", T.StringType()),
@@ -61,14 +60,12 @@ def run_analysis_report(fact: DataFrame, out_dir: str) -> DataFrame:
 
 def refresh_dashboard(fact: DataFrame, views: DataFrame, out_dir: str) -> DataFrame:
     """Write every dashboard dataset and calculated table under ``out_dir``."""
-    snapshot = fact.select(*DASHBOARD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        results = {n: fn(snapshot) for n, fn in DATASETS.items()}
-        results["kpi_by_view"] = kpi_by_view(snapshot, views)
-        results["sliced_monthly_trend"] = sliced_monthly_trend(snapshot, views)
-        return _save_all(fact.sparkSession, results, out_dir)
-    finally:
-        snapshot.unpersist()
+    spark = fact.sparkSession
+    snapshot = store_lookup(fact.select(*DASHBOARD_COLUMNS), work_dir(spark, "dashboard_snapshot"))
+    results = {n: fn(snapshot) for n, fn in DATASETS.items()}
+    results["kpi_by_view"] = kpi_by_view(snapshot, views)
+    results["sliced_monthly_trend"] = sliced_monthly_trend(snapshot, views)
+    return _save_all(spark, results, out_dir)
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
