@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.llm.text import bind, lower_ascii, strip, whole
+from salesframe.operators.frequent import join_by_frequency
 from salesframe.sources.tables import read_table
 
 
@@ -43,10 +44,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2,
     """
     keys = line_keys(docs, min_chars, id_col, text_col)
     # Distinct (line, document) pairs first, so that a line of a third of all documents is counted by many tasks.
-    repeated = (keys.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one"))
-                .groupBy("h1", "h2").agg(F.count("id").alias("docs"), F.min("id").alias("keeper"))
+    repeated = (keys.groupBy("h1", "h2", "id").agg(F.count(F.lit(1)).alias("lines"))
+                .groupBy("h1", "h2").agg(F.count("id").alias("docs"), F.min("id").alias("keeper"),
+                                         F.sum("lines").alias("lines"))
                 .where(F.col("docs") >= min_docs).drop("docs"))
-    dropped = (keys.join(repeated, ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
+    dropped = (join_by_frequency(keys, repeated, ["h1", "h2"], "lines").where(F.col("id") != F.col("keeper"))
                .groupBy("id").agg(F.collect_set("position").alias("_dropped_lines")))
     joined = docs.drop(into).join(dropped.withColumnRenamed("id", "_dropped_id").hint("shuffle_hash"),
                                   F.col(id_col) == F.col("_dropped_id"), "left")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesframe.operators.frequent import join_by_frequency
 from salesframe.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -197,14 +198,14 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, id_col: str = "do
     read.
     """
     marked = docs.select(id_col, fingerprints(F.col(text_col)).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min(id_col).alias("_first")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(
+        F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_copies")).checkpoint()
     groups = components(near_links(distinct, max_bits))
     centred = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "_first", F.coalesce("centre", "fingerprint").alias("_centre")).checkpoint()
-    named = centred.groupBy("_centre").agg(F.min("_first").alias("component_id"))
-    names = centred.join(named, "_centre").select(F.col("fingerprint").alias("_fingerprint"), "component_id")
-    return marked.join(names, F.col("fingerprint") == F.col("_fingerprint")).select(
-        id_col, "fingerprint", "component_id")
+        "fingerprint", "_first", "_copies", F.coalesce("centre", "fingerprint").alias("_centre")).checkpoint()
+    named = centred.groupBy("_centre").agg(F.min("_first").alias("component_id"), F.count(F.lit(1)).alias("_members"))
+    names = join_by_frequency(centred, named, ["_centre"], "_members").select("fingerprint", "_copies", "component_id")
+    return join_by_frequency(marked, names, ["fingerprint"], "_copies").select(id_col, "fingerprint", "component_id")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
