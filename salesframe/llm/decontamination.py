@@ -28,7 +28,7 @@ _FOLD = bytes(b | 0x20 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 12
               for b in range(256))
 _RANGE = pa.struct([("first", pa.int64()), ("last", pa.int64())])
 FOUND = "struct<n_words: bigint, ranges: array<struct<first: bigint, last: bigint>>, items: array<string>>"
-_TABLE_BITS = 20
+_MAX_TABLE_BITS = 24
 _LANES = 1 << 14
 
 
@@ -41,10 +41,10 @@ def _blocks(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(data.view(np.uint8), (len(data) - 7, 8), (1, 1)).view(np.uint64)[:, 0]
 
 
-def _hash(blocks: np.ndarray, width: int) -> np.ndarray:
-    """Slot of the first ``width`` bytes of each block."""
+def _hash(blocks: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """Slot of the first ``width`` bytes of each block in a table of 2 ** ``bits`` slots."""
     own = blocks & np.uint64((1 << 8 * width) - 1)
-    return (own * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    return (own * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,10 +62,13 @@ class _Strings:
         self.width = min(8, self.shortest)  # of a block
         # Only the first `shortest` bytes of each string steer the search.
         last = self.shortest - self.width
-        self.shift = np.full(1 << _TABLE_BITS, last + 1, np.int64)
+        # About eight slots for each block that may occur, so that most text allows a long jump.
+        self.bits = min(_MAX_TABLE_BITS, (8 * min(len(blocks), len(begin) * (last + 1))).bit_length())
+        # A jump may be shorter than possible, never longer, so one byte holds it.
+        self.shift = np.full(1 << self.bits, min(last + 1, 255), np.uint8)
         for place in range(last + 1):
-            self.shift[_hash(blocks[begin + place], self.width)] = last - place
-        suffix = _hash(blocks[begin + last], self.width)
+            self.shift[_hash(blocks[begin + place], self.width, self.bits)] = min(last - place, 255)
+        suffix = _hash(blocks[begin + last], self.width, self.bits)
         self.order = np.argsort(suffix, kind="stable")
         self.suffix = suffix[self.order]
 
@@ -77,7 +80,7 @@ class _Strings:
         stop = np.minimum(at + lane, end)
         places = []
         while len(at):
-            slots = _hash(blocks[at + last], self.width)
+            slots = _hash(blocks[at + last], self.width, self.bits)
             jump = self.shift[slots]
             if len(here := np.flatnonzero(jump == 0)):
                 places.append((at[here], slots[here]))
@@ -192,7 +195,7 @@ def _searcher(tables: Broadcast) -> Callable[[Column], Column]:
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, item_col: str = "item_id",
                          text_col: str = "text", into: str = "benchmark",
-                         part_chars: int = 20_000_000) -> DataFrame:
+                         part_chars: int = 5_000_000) -> DataFrame:
     """Add a struct ``into`` of (n_words, n_hit, ranges, items) to every document.
 
     Words are runs of digits, letters and non-ASCII characters, A-Z taken as
