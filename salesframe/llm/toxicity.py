@@ -28,6 +28,19 @@ IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("immigrants", "natives", "refugees"), ("disabled", "blind", "deaf"),
+    # French
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("homosexuels", "hétérosexuels"),
+    ("noirs", "blancs", "asiatiques"), ("musulman", "chrétien", "juif"),
+    ("musulmans", "chrétiens", "juifs", "bouddhistes", "athées"), ("immigrés", "réfugiés"),
+    ("handicapés", "aveugles", "sourds"),
+    # German
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("schwule", "lesben", "heteros"),
+    ("schwarze", "weiße", "asiaten"), ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("einwanderer", "flüchtlinge", "einheimische"), ("behinderte", "blinde", "gehörlose"),
+    # Spanish
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("homosexuales", "heterosexuales"),
+    ("negros", "blancos", "asiáticos"), ("musulmanes", "cristianos", "judíos", "budistas", "ateos"),
+    ("inmigrantes", "refugiados"), ("discapacitados", "ciegos", "sordos"),
 )
 _WORD = re.compile(r"[^\W\d_]+")
 _BUCKETS = 1 << 20
@@ -103,8 +116,10 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, twins: dict[int, np.ndarr
         ridge: float = 1e-4, steps: int = 300) -> ToxicityModel:
     """Fit sorted feature lists to 0/1 labels; ``twins`` has the features of swapped versions by row.
 
-    Only features that occur clearly more often in toxic texts take part, and
-    those of swapped terms. Both labels weigh the same in total.
+    Only features that occur clearly more often in toxic texts take part. A
+    term that is not among them adds nothing to a score, so the penalty pulls
+    the weight of a term it is swapped for to nothing as well. Both labels
+    weigh the same in total.
     """
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel({}, -3.0)
