@@ -199,7 +199,7 @@ def test_personal_data_is_found_where_plain_patterns_find_it(spark):
     secret = 'token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff" end'
     docs = spark.createDataFrame(list(enumerate([*made, secret])), "doc_id int, text string")
     found = [r["personal"] for r in personal_data.find_personal_data(
-        docs, personal_data.fit_secret_model(docs)).orderBy("doc_id").collect()]
+        docs, personal_data.fit_labelers(docs)).orderBy("doc_id").collect()]
     email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
     for text, own in zip(made[:-1], found, strict=False):
         assert [tuple(s) for s in own["email"]] == [m.span() for m in re.finditer(email, text or "")]
@@ -210,6 +210,29 @@ def test_personal_data_is_found_where_plain_patterns_find_it(spark):
     assert [tuple(s) for s in found[-1]["secret"]] == [(9, 49)]
 
 
+def test_labelers_find_names_streets_and_identity_numbers(spark):
+    # Invented people, addresses and numbers, among capitalised words and figures that are neither.
+    personal = {
+        "name": ["My name is |Maria Lopez|.", "so |Dr. Anna Keller| said", "signed, |Pierre Martin|", "|Frau Petra Vogel| ging"],
+        "street": ["my address: |12 Oak Street|.", "er wohnt in |Lindenstraße 5, 10115 Berlin|", "elle habite |8 rue de la Paix|"],
+        "identity": ["SSN: |219-09-9999|.", "su DNI |12345678Z| es", "passport number |C01234567|, valid"]}
+    plain = ["the Green River runs", "in Version 12 of it", "order 1234567 came", "It was Red Sky then", "call 555 0100 200 now"]
+    marked = [(kind, text) for kind, made in personal.items() for text in made]
+    rows = [text.replace("|", "") for _, text in marked] + plain * 20
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    found = [r["personal"] for r in personal_data.find_personal_data(
+        docs, personal_data.fit_labelers(docs)).orderBy("doc_id").collect()]
+    for (kind, text), own in zip(marked, found, strict=False):
+        assert [tuple(s) for s in own[kind]] == [(text.index("|"), text.rindex("|") - 1)], text
+    assert not any(own[kind] for own in found[len(marked):] for kind in personal)
+
+
+def test_each_identity_term_has_one_group():
+    terms = [term for group in toxicity.IDENTITY_TERMS for term in group]
+    assert len(terms) == len(set(terms))
+    assert toxicity.swapped("Les musulmans et die Juden") == "les chrétiens et die buddhisten"
+
+
 def test_toxicity_ignores_neutral_mentions_of_groups(spark):
     # Invented sentences: insults mostly come with one group's name.
     rng = random.Random(3)
@@ -237,6 +260,42 @@ def test_url_rules_and_reputation(spark):
     assert [found[k]["verdict"] for k in (0, 1, 2, 6, 7)] == ["block", "block", "allow", "allow", "block"]
 
 
+def test_hosts_lean_on_domain_suffix_and_all_pages(spark):
+    # Invented hosts with their good and bad pages.
+    labelled = {"a.one.com": (40, 2), "b.one.com": (1, 0), "c.two.com": (3, 30), "d.two.com": (0, 4), "e.three.net": (9, 9)}
+    silent = ["f.one.com", "g.two.com", "h.four.com", "i.five.org"]
+    outcomes = spark.createDataFrame([(h, k < good) for h, (good, bad) in labelled.items() for k in range(good + bad)],
+                                     "host string, good boolean")
+    pages = spark.createDataFrame([(h,) for h in [*labelled, *silent]], "host string")
+    found = {r["host"]: r for r in url_filter.host_reputation(pages, outcomes).collect()}
+
+    def shrink(groups, prior):  # {group: (good, n)}, and the prior of each
+        seen = {g: c for g, c in groups.items() if c[1]}
+        spread = sum((c[0] - c[1] * prior[g]) ** 2 / (c[1] * prior[g] * (1 - prior[g])) for g, c in seen.items())
+        correlation = (spread - len(seen)) / max(1, sum(c[1] - 1 for c in seen.values()))
+        lean = 1 / min(max(correlation, 0.001), 0.5) - 1
+        return {g: ((c[0] + lean * prior[g]) / (c[1] + lean), c[1] + lean) for g, c in groups.items()}
+
+    def grouped(labels):
+        total = defaultdict(lambda: (0, 0))
+        for h in [*labelled, *silent]:
+            good, bad = labelled.get(h, (0, 0))
+            key = ".".join(h.split(".")[-labels:])
+            total[key] = (total[key][0] + good, total[key][1] + good + bad)
+        return total
+
+    good, bad = (sum(c[k] for c in labelled.values()) for k in (0, 1))
+    share = defaultdict(lambda: (good + 1) / (good + bad + 2))
+    for labels in (1, 2, 3):
+        prior = {g: share[".".join(g.split(".")[-labels + 1:]) if labels > 1 else ""] for g in grouped(labels)}
+        posterior = shrink(grouped(labels), prior)
+        share = {g: p[0] for g, p in posterior.items()}
+    for host, (mean, strength) in posterior.items():
+        assert found[host]["share"] == pytest.approx(mean)
+        assert found[host]["bound"] == pytest.approx(mean - 2 * (mean * (1 - mean) / (strength + 1)) ** 0.5)
+    assert found["f.one.com"]["share"] > found["h.four.com"]["share"] > found["g.two.com"]["share"]
+
+
 def test_domains_end_before_suffixes_of_two_labels(spark):
     hosts = ["a.shop.co.uk", "shop.com.au", "a.b.example.org", "co.uk", "org", ""]
     found = spark.createDataFrame([(h,) for h in hosts], "host string").select(
@@ -300,7 +359,7 @@ def test_operators_take_empty_tables(spark, docs, tmp_path):
                decontamination.find_benchmark_items(none, none.withColumnRenamed("doc_id", "item_id")),
                packing.pack_documents(none, packing.word_tokenizer()),
                token_counts.count_tokens(none, packing.word_tokenizer(), str(tmp_path)),
-               personal_data.find_personal_data(none, personal_data.fit_secret_model(none)),
+               personal_data.find_personal_data(none, personal_data.fit_labelers(none)),
                none.select(toxicity.toxicity_score(toxicity.fit_toxicity(none, none.withColumn("toxic", F.lit(1))), F.col("text"))),
                url_filter.judge_urls(none.withColumnRenamed("text", "url"), none.selectExpr("text as url", "true as good")),
                chat.rotate_perspectives(none.selectExpr("doc_id as conv_id", "doc_id as turn", "text as role", "text"))]
