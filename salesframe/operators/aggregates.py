@@ -31,6 +31,15 @@ def year_sum(value: Column, year_col: Column, year: int, fill_zero: bool) -> Col
     return F.sum(F.when(year_col == year, value))
 
 
+def value_combinations(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Each combination of ``fields`` that a non-NULL ``key`` occurs with, and its number of ``lines``.
+
+    The lowest or highest text of a group takes a sort, and grouping by text only a
+    hash table. So lines are combined first, and only combinations need sorting.
+    """
+    return df.where(F.col(key).isNotNull()).groupBy(key, *fields).agg(F.count(F.lit(1)).alias("lines"))
+
+
 def pivot_to_map(df: DataFrame, row_keys: list[str], column_key: Column,
                  value: Column, map_name: str) -> DataFrame:
     """Cross-tab as one map column per row: {column key -> aggregated value}.

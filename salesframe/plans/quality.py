@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesframe.functions.money import rounded_amounts
+from salesframe.operators.aggregates import value_combinations
 from salesframe.operators.cleaning import bind_raw_columns
 from salesframe.schema import (FACT_COLUMNS, LABEL_COLUMNS, MISSING_TOKENS,
                                ORDER_LEVEL_FIELDS, RAW_COLUMNS)
@@ -119,14 +120,14 @@ def order_header_conflicts(fact: DataFrame) -> DataFrame:
     """Orders whose lines disagree on an order-level field; NULL counts as a value.
 
     A field disagrees when its non-NULL values differ (min < max) or when it
-    has both NULL and non-NULL lines. No distinct aggregation is needed.
+    has both NULL and non-NULL lines.
     """
-    aggs = [F.count(F.lit(1)).alias("lines")]
+    aggs = [F.sum("lines").alias("lines")]
     for f in ORDER_LEVEL_FIELDS:
         c = F.col(f)
         differ = (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
         aggs.append(F.coalesce(differ, F.lit(False)).alias(f"_d_{f}"))
-    per_order = fact.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*aggs)
+    per_order = value_combinations(fact, "order_id", ORDER_LEVEL_FIELDS).groupBy("order_id").agg(*aggs)
     fields = F.filter(F.array(*[F.when(F.col(f"_d_{f}"), F.lit(f)) for f in ORDER_LEVEL_FIELDS]),
                       lambda x: x.isNotNull())
     return (per_order.select("order_id", "lines", fields.alias("fields"))

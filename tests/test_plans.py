@@ -5,6 +5,7 @@ from __future__ import annotations
 from salesframe.operators.cleaning import clean_orders
 from salesframe.plans import analyses as A
 from salesframe.plans import dashboard as D
+from salesframe.plans import quality, upkeep
 from salesframe.sources.tables import read_table
 
 
@@ -50,3 +51,17 @@ def test_year_measures_push_date_ranges(spark, small_dir):
     from salesframe.operators.slicing import slice_orders
     plan = plan_of(slice_orders(read_table(spark, small_dir, "order_fact"), years=[2023]))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2023-01-01)" in plan
+
+
+def sorts_before_the_shuffle(df) -> list[str]:
+    """Steps that sort what one task has read, before anything is shuffled or joined."""
+    lines, found = plan_of(df).splitlines(), []
+    for i in (i for i, line in enumerate(lines) if "FileScan" in line):
+        while i and not any(word in lines[i] for word in ("Exchange", "Join", "Union")):
+            i -= 1
+            found += [lines[i]] if "Sort" in lines[i] and "Join" not in lines[i] else []
+    return found
+
+
+def test_order_conflicts_sort_no_scanned_lines(spark, small_dir):
+    assert sorts_before_the_shuffle(quality.order_header_conflicts(read_table(spark, small_dir, "order_fact"))) == []
