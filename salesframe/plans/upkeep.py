@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesframe.operators.aggregates import value_combinations
 from salesframe.plans.loads import retail_location
 from salesframe.plans.quality import label_values, normal_form
 from salesframe.schema import FACT_COLUMNS, LABEL_COLUMNS, ORDER_LEVEL_FIELDS
@@ -52,7 +53,7 @@ def _agreed(fact: DataFrame, key: str, fields: list[str]) -> DataFrame:
     def known(c: str) -> Column:
         return F.when((F.min(c) == F.max(c)) & (F.count(c) < F.count(F.lit(1))), F.min(c)).alias(f"known_{c}")
 
-    return (fact.where(F.col(key).isNotNull()).groupBy(key).agg(*map(known, fields))
+    return (value_combinations(fact, key, fields).groupBy(key).agg(*map(known, fields))
             .where(F.coalesce(*(F.col(f"known_{c}").cast("string") for c in fields)).isNotNull()))
 
 

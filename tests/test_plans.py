@@ -65,3 +65,7 @@ def sorts_before_the_shuffle(df) -> list[str]:
 
 def test_order_conflicts_sort_no_scanned_lines(spark, small_dir):
     assert sorts_before_the_shuffle(quality.order_header_conflicts(read_table(spark, small_dir, "order_fact"))) == []
+
+
+def test_recovering_missing_values_sorts_no_scanned_lines(spark, small_dir):
+    assert sorts_before_the_shuffle(upkeep.recover_missing(read_table(spark, small_dir, "order_fact"))) == []
