@@ -20,6 +20,7 @@ import datetime as dt
 import json
 import logging
 import uuid
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -166,7 +167,24 @@ def restore_version(spark, table: str, path: str | None = None) -> Version:
     return version
 
 
+@contextmanager
+def open_partition_files(spark, at_once: int = 16):
+    """Let each task write to the files of several partitions at once.
+
+    Otherwise a task first sorts all its rows by partition, in memory. Only rows of
+    partitions beyond ``at_once`` are still sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, at_once)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).format("parquet").save(path))
+    with open_partition_files(df.sparkSession):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_by).format("parquet").save(path))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from salesframe.operators.cleaning import clean_orders
 from salesframe.plans import analyses as A
 from salesframe.plans import dashboard as D
-from salesframe.plans import quality, upkeep
+from salesframe.plans import loads, quality, upkeep
 from salesframe.sources.tables import read_table
 
 
@@ -69,3 +71,18 @@ def test_order_conflicts_sort_no_scanned_lines(spark, small_dir):
 
 def test_recovering_missing_values_sorts_no_scanned_lines(spark, small_dir):
     assert sorts_before_the_shuffle(upkeep.recover_missing(read_table(spark, small_dir, "order_fact"))) == []
+
+
+def test_year_partitions_are_written_without_a_sort(spark, small_dir, tmp_path, monkeypatch):
+    spark.sql(f"CREATE TABLE by_year (n INT, y INT) USING parquet PARTITIONED BY (y) LOCATION '{tmp_path}/plan'")
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def noted(writer, *columns):
+        plans.append(spark.sql("EXPLAIN INSERT INTO by_year SELECT 1, CAST(id AS INT) FROM range(9)").first()[0])
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    loads.store_by_year(read_table(spark, small_dir, "order_fact"), f"{tmp_path}/table")
+    loads.reload_years(read_table(spark, small_dir, "order_extract"), f"{tmp_path}/table", f"{tmp_path}/staging")
+    spark.sql("DROP TABLE by_year")
+    assert len(plans) == 2 and all("WriteFiles" in plan and "Sort" not in plan for plan in plans)
