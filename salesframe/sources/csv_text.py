@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,6 +39,8 @@ PARSED_SCHEMA = T.StructType(
 # Records of one file handed back per output batch, so a very large file is
 # emitted in pieces rather than held whole as rows.
 RECORDS_PER_CHUNK = 10_000
+# Text that one task parses, on average.
+BYTES_PER_TASK = 8_000_000
 
 
 def _parse_file(file_id: int, content: str):
@@ -90,8 +93,11 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     """
     files = files.select("file_id", "content")
     # A small table of large text cells can sit in a single split; spread the
-    # files over the cluster so they are parsed in parallel.
-    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    # files over the cluster so they are parsed in parallel. Python may be handed all
+    # files of a task at once, so more text makes more tasks, not larger ones.
+    size = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_TASK))
+    files = files.repartition(tasks, "file_id")
     return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesframe.operators.cleaning import clean_orders, normalize_header
 from salesframe.plans import files as FL
 from salesframe.schema import MISSING_TOKENS, RAW_COLUMNS, RAW_HEADERS, SHIP_MODE_PLACEHOLDERS
-from salesframe.sources.csv_text import scan_csv_files, scan_csv_fixed
+from salesframe.sources.csv_text import parse_csv_files, scan_csv_files, scan_csv_fixed
 from salesframe.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
 
@@ -163,3 +163,11 @@ def test_spark_csv_reader_pipeline_binds_by_name(spark, tmp_path):
     assert row.city == 'Troy, "North"\nAnnex'
     assert row.postal_code == "00123"
     assert str(row.sale_price) == "19.00"
+
+
+def test_more_text_is_parsed_by_more_tasks(spark):
+    # Made-up files of 2 MB each, without any of the columns.
+    files = spark.range(40).selectExpr("id AS file_id", "repeat('x', 2000000) AS content")
+    parsed = parse_csv_files(files)
+    assert parsed.rdd.getNumPartitions() == 10 > spark.sparkContext.defaultParallelism
+    assert parsed.count() == 40
