@@ -118,9 +118,11 @@ def monthly_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the changes of every batch on the feed that the log doesn't hold yet; return the log."""
+    """Publish the changes of every batch on the feed that the log doesn't hold yet; return the log.
+
+    The feed's good lines are typed once and stored, as versions and changes both come from them.
+    """
     path = work_dir(spark, "order_changes", data_key(data_dir))
-    changes = order_changes(read_table(spark, data_dir, "order_fact"),
-                            feed_good_lines(read_table(spark, data_dir, "order_feed")))
-    publish_changes(changes, path)
+    good = store_lookup(feed_good_lines(read_table(spark, data_dir, "order_feed")), work_dir(spark, "fed_lines"))
+    publish_changes(order_changes(read_table(spark, data_dir, "order_fact"), good), path)
     return read_change_log(spark, path)

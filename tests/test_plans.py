@@ -7,7 +7,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from salesframe.operators.cleaning import clean_orders
 from salesframe.plans import analyses as A
 from salesframe.plans import dashboard as D
-from salesframe.plans import loads, quality, upkeep
+from salesframe.plans import loads, quality, rebuild, restatement, upkeep
 from salesframe.sources.tables import read_table
 
 
@@ -86,3 +86,10 @@ def test_year_partitions_are_written_without_a_sort(spark, small_dir, tmp_path,
     loads.reload_years(read_table(spark, small_dir, "order_extract"), f"{tmp_path}/table", f"{tmp_path}/staging")
     spark.sql("DROP TABLE by_year")
     assert len(plans) == 2 and all("WriteFiles" in plan and "Sort" not in plan for plan in plans)
+
+
+def test_change_log_types_the_feed_once(spark, small_dir, monkeypatch):
+    given, changes = [], restatement.order_changes
+    monkeypatch.setattr(restatement, "order_changes", lambda fact, good: given.append(good) or changes(fact, good))
+    restatement.order_change_log(spark, small_dir)
+    assert "FileScan" in plan_of(given[0]) and "Aggregate" not in plan_of(given[0])
