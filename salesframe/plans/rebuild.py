@@ -14,7 +14,7 @@ from salesframe.schema import FACT_COLUMNS
 from salesframe.session import data_key, work_dir
 from salesframe.sources.csv_text import parse_csv_files
 from salesframe.sources.sinks import LoadReport, replace_table
-from salesframe.sources.tables import read_table
+from salesframe.sources.tables import read_table, store_lookup
 from salesframe.streaming.feed import classify, first_copies, good_lines, malformed_lines
 
 
@@ -40,19 +40,21 @@ def rebuild_orders(extract: DataFrame, files: DataFrame, feed: DataFrame, table:
     are accepted or rejected whole; ``feed`` brings a delivery with each batch.
     Rejected files and malformed feed lines are set aside under ``location``
     with their reasons, in a new folder for each run. Everything is read and
-    typed once, and stays in the checkpoint folder until the table is replaced.
+    typed once, and kept in the shared working folder.
     """
+    scratch = work_dir(extract.sparkSession, "rebuild")
     aside = f"{location}/set_aside/{uuid.uuid4().hex}"
-    parsed, missing = classify_file_lines(parse_csv_files(files).checkpoint())
-    parsed = parsed.checkpoint()
+    parsed, missing = classify_file_lines(store_lookup(parse_csv_files(files), scratch))
+    parsed = store_lookup(parsed, scratch)
     file_reasons(parsed, missing).write.parquet(f"{aside}/rejected_files")
     accepted = parsed.where(F.col("file_reason").isNull()).join(files.select("file_id", "landed_at"), "file_id")
-    fed = classify(first_copies(feed)).checkpoint()
+    fed = store_lookup(classify(first_copies(feed)), scratch)
     malformed_lines(fed).write.parquet(f"{aside}/malformed_lines")
     first = F.lit("0001-01-01").cast("timestamp")
     lines = (clean_orders(extract).select("*", _delivery(first, 0, F.lit(0)))
              .union(accepted.select(*FACT_COLUMNS, _delivery(F.col("landed_at"), 0, F.col("file_id"))))
              .union(good_lines(fed).select(*FACT_COLUMNS, _delivery(F.col("extracted_at"), 1, F.col("batch_id")))))
+    lines = store_lookup(lines, scratch)
     return replace_table(latest_deliveries(lines), table, f"{location}/versions", database_location=database_location)
 
 

@@ -93,3 +93,10 @@ def test_change_log_types_the_feed_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(restatement, "order_changes", lambda fact, good: given.append(good) or changes(fact, good))
     restatement.order_change_log(spark, small_dir)
     assert "FileScan" in plan_of(given[0]) and "Aggregate" not in plan_of(given[0])
+
+
+def test_rebuild_types_the_extract_once(spark, small_dir, monkeypatch):
+    given, replace = [], rebuild.replace_table
+    monkeypatch.setattr(rebuild, "replace_table", lambda df, *a, **k: given.append(df) or replace(df, *a, **k))
+    rebuild.order_table_rebuild(spark, small_dir)
+    assert "FileScan" in plan_of(given[0]) and "raise_error" not in plan_of(given[0])
