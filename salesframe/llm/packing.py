@@ -10,6 +10,7 @@ own documents without hearing of the others.
 import os
 from collections import defaultdict
 from collections.abc import Callable
+from itertools import islice
 from typing import Any, Iterator
 
 import pyarrow as pa
@@ -117,9 +118,10 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACIT
         encode = encoder(tokenizer.value).encode
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for k in range(0, len(batch), 1000):
-                part = batch.slice(k, 1000)
-                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+            # The more texts are encoded together, the more words they share.
+            encoded = zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist()), strict=True)
+            while part := list(islice(encoded, 1000)):
+                for doc, ids in part:
                     packer.add(doc, ids + end)
                 yield taken()
         packer.finish()

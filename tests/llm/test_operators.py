@@ -150,6 +150,25 @@ def test_added_tokens_in_a_text_stay_whole():
     assert_encoded_as_whole(["hello <|endoftext|> world", "a<|endoftext|>", "<|startoftext|> b", "x <|startoftext|>, y"])
 
 
+def test_words_are_encoded_once_whatever_white_space_is_around_them():
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    assert_encoded_as_whole([f"{c}river{c}stone.{c}{c}Bank, {c}\n12{c}" for c in spaces] + spaces)
+    encoder = Encoder(packing.word_tokenizer())
+    encoder._encode_whole = encoder._first.encode = None  # for single pieces, which are slow
+    ids, = encoder.encode(["River\nstone bank\n\n river\tstone,\nStone"])
+    found = np.frombuffer(ids, "<u4").tolist()
+    assert found[:2] == found[3:5] and found[1] == found[-1]
+
+
+def test_letters_and_marks_of_all_kinds_are_encoded_as_in_whole_texts():
+    # Made-up texts: random runs of letters, digits, marks and combining characters.
+    rng = random.Random(11)
+    signs = [*"abcXYZ  \n.,!'\"-(#_1", "\u0130", "\u0301", "\u0331", "\u00e9", "\u00df", "\u03a3", "\u1100", "\u1161", "\u4e94",
+             "\u00b2", "\u00a0", "\x1c", "\U0001f600", "don't ", "H\u0331 ", "\u212a"]
+    assert_encoded_as_whole(["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(2_000)])
+    assert Encoder(packing.word_tokenizer()).encode([]) == []
+
+
 def test_combining_marks_stay_with_their_letters():
     assert_encoded_as_whole(["cafe\u0301", "the cafe\u0301 opens", "cafe\u0301, cafe\u0301! n\u0303", "a \u0301b =\u0338"])
 
